@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanwise.operators import bands, metrics
 from loanwise.operators import dataset as ds
 from loanwise.operators import features as fe
 from loanwise.operators import validation as va
-from loanwise.plans import status
+from loanwise.plans import backtest, status
 from loanwise.sources.tables import LendingTables
 
 AS_OF = fe.DEFAULT_AS_OF
@@ -108,3 +109,80 @@ def scoring_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def inspect_training_data(spark: SparkSession, base_dir: str) -> DataFrame:
     flagged = va.with_reasons(_engineered(_tables(spark, base_dir)), with_target=True)
     return status.inspect_validation(flagged)
+
+
+# -- backtests of stored scores -----------------------------------------------
+
+def _backtest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return metrics.backtest_rows(t.model_score(), t.loan())
+
+
+def backtest_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.roc_auc(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+def backtest_average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.average_precision(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+def backtest_brier_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.brier_score(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+def backtest_threshold_metrics(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    return metrics.threshold_metrics(_backtest_rows(spark, base_dir), backtest.GROUP, threshold)
+
+
+def backtest_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.classification_report(_backtest_rows(spark, base_dir), backtest.GROUP, 0.5)
+
+
+def backtest_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.threshold_sweep(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+def backtest_best_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    sweep = metrics.threshold_sweep(_backtest_rows(spark, base_dir), backtest.GROUP)
+    return metrics.best_threshold(sweep, backtest.GROUP)
+
+
+def backtest_band_summary(spark: SparkSession, base_dir: str,
+                          cuts=bands.DEFAULT_CUTS) -> DataFrame:
+    return backtest.band_summary(_backtest_rows(spark, base_dir), cuts)
+
+
+def backtest_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return backtest.evaluation(_backtest_rows(spark, base_dir))
+
+
+def stored_band_default_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bands.stored_band_default_rates(_backtest_rows(spark, base_dir))
+
+
+def assign_risk_bands(spark: SparkSession, base_dir: str, cuts=bands.DEFAULT_CUTS) -> DataFrame:
+    return bands.assign_risk_bands(_tables(spark, base_dir).model_score(), cuts)
+
+
+def stored_band_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bands.stored_band_mismatches(_tables(spark, base_dir).model_score())
+
+
+def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return backtest.approx_roc_auc(_backtest_rows(spark, base_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return backtest.approx_score_quantiles(_backtest_rows(spark, base_dir))
+
+
+def quartile_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bands.quartile_bands(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+def band_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bands.band_candidates(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+def calibrate_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bands.calibrate_bands(_backtest_rows(spark, base_dir), backtest.GROUP)
