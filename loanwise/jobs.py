@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from loanwise.operators import bands, metrics
 from loanwise.operators import dataset as ds
 from loanwise.operators import features as fe
+from loanwise.operators import model as mo
 from loanwise.operators import validation as va
-from loanwise.plans import backtest, status
+from loanwise.plans import backtest, status, training
+from loanwise.session import new_workspace
+from loanwise.sources.bundle import load_bundle
 from loanwise.sources.tables import LendingTables
 
 AS_OF = fe.DEFAULT_AS_OF
@@ -186,3 +189,86 @@ def band_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calibrate_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return bands.calibrate_bands(_backtest_rows(spark, base_dir), backtest.GROUP)
+
+
+# -- model -----------------------------------------------------------------------
+
+def _valid_rows(t: LendingTables) -> DataFrame:
+    valid, _ = va.validate(_engineered(t), with_target=True)
+    return valid
+
+
+def _pending_valid(t: LendingTables, as_of: dt.date = AS_OF) -> DataFrame:
+    valid, _ = va.validate(_pending_engineered(t, as_of), with_target=False)
+    return valid
+
+
+def validation_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.validation_plan(_valid_rows(_tables(spark, base_dir)))
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.class_weights(_valid_rows(_tables(spark, base_dir)))
+
+
+def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.standard_scale(_valid_rows(_tables(spark, base_dir)))
+
+
+def one_hot_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.one_hot_levels(_valid_rows(_tables(spark, base_dir)))
+
+
+def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid = _valid_rows(_tables(spark, base_dir))
+    k, _ = mo.plan_folds(*mo.class_counts(valid))
+    return mo.stratified_folds(valid, k)
+
+
+def logistic_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid = _valid_rows(_tables(spark, base_dir)).persist()
+    return mo.model_terms(spark, mo.fit_default_model(valid))
+
+
+def out_of_fold_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid = _valid_rows(_tables(spark, base_dir)).persist()
+    k, _ = mo.plan_folds(*mo.class_counts(valid))
+    if k == 0:
+        return spark.createDataFrame([], "loan_id bigint, default_flag int, fold int, prob_default double")
+    return mo.out_of_fold_predict(valid, mo.stratified_folds(valid, k), k)
+
+
+def predict_default(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    model = mo.fit_default_model(_valid_rows(t).persist())
+    return mo.predict(model, _pending_valid(t), ["loan_id", "customer_id"])
+
+
+def _train(spark: SparkSession, base_dir: str) -> training.TrainingResult:
+    t = _tables(spark, base_dir)
+    return training.train_default_model(spark, _model_dataset(t), new_workspace(spark, "training"),
+                                        as_of=AS_OF)
+
+
+def train_default_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _train(spark, base_dir).report_frame(spark)
+
+
+def training_risk_band_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _train(spark, base_dir).band_summary
+
+
+def training_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _train(spark, base_dir).classification_report
+
+
+def model_bundle_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    result = _train(spark, base_dir)
+    bundle = load_bundle(spark, result.bundle_path)
+    low, medium, high = bundle.cuts
+    scored = mo.predict(bundle.model, _pending_valid(t), ["loan_id"])
+    return scored.select("loan_id", "prob_default",
+                         F.lit(bundle.model_version).alias("model_version"),
+                         F.lit(low).alias("low_max"), F.lit(medium).alias("medium_max"),
+                         F.lit(high).alias("high_max"))
