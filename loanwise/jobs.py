@@ -14,14 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.operators import bands, metrics
+from loanwise.operators import audit, bands, metrics
+from loanwise.operators import quarantine as qu
 from loanwise.operators import dataset as ds
 from loanwise.operators import features as fe
 from loanwise.operators import model as mo
 from loanwise.operators import validation as va
-from loanwise.plans import backtest, status, training
+from loanwise.plans import backtest, export, scoring, status, training
 from loanwise.session import new_workspace
-from loanwise.sources.bundle import load_bundle
+from loanwise.sources.bundle import BundleRegistry, load_bundle
+from loanwise.sources.store import ScoreStore
 from loanwise.sources.tables import LendingTables
 
 AS_OF = fe.DEFAULT_AS_OF
@@ -272,3 +274,80 @@ def model_bundle_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.lit(bundle.model_version).alias("model_version"),
                          F.lit(low).alias("low_max"), F.lit(medium).alias("medium_max"),
                          F.lit(high).alias("high_max"))
+
+
+# -- scoring, quarantine, export, audit --------------------------------------
+
+NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def _store(spark: SparkSession, t: LendingTables, purpose: str) -> ScoreStore:
+    return ScoreStore(spark, new_workspace(spark, purpose), t.model_score(),
+                      t.model_score_rejections())
+
+
+def _pending_rejected(t: LendingTables) -> DataFrame:
+    _, rejected = va.validate(_pending_engineered(t), with_target=False)
+    return rejected
+
+
+def rejection_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qu.rejection_records(_pending_rejected(_tables(spark, base_dir)), qu.SCORE_ONCE)
+
+
+def upsert_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    store = _store(spark, t, "quarantine")
+    merged = qu.upsert_rejections(store.quarantine(),
+                                  qu.rejection_records(_pending_rejected(t), qu.SCORE_ONCE), NOW)
+    store.publish_quarantine(merged)
+    return store.quarantine()
+
+
+def refresh_scoring_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return scoring.refresh_scoring_quarantine(t, _store(spark, t, "quarantine"), NOW, as_of=AS_OF)
+
+
+def stranded_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return qu.stranded_rejections(t.model_score(), t.model_score_rejections())
+
+
+def score_pending_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    workspace = new_workspace(spark, "scoring")
+    training.train_default_model(spark, _model_dataset(t), workspace, as_of=AS_OF)
+    store = ScoreStore(spark, f"{workspace}/store", t.model_score(), t.model_score_rejections())
+    result = scoring.score_pending_once(spark, t, store, BundleRegistry(spark, workspace), NOW,
+                                        as_of=AS_OF)
+    return result.scores
+
+
+def scoring_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    dataset = _model_dataset(t)
+    scores = t.model_score()
+    flagged = va.with_reasons(_pending_engineered(t), with_target=False)
+    return status.one_row_counts(
+        view_loans=dataset,
+        scored_view_loans=ds.scored_loans(dataset, scores),
+        pending_loans=ds.pending_loans(dataset, scores),
+        pending_valid=flagged.filter(F.size(va.REASONS) == 0),
+        pending_rejected=flagged.filter(F.size(va.REASONS) > 0),
+        quarantine_rows=t.model_score_rejections(),
+        stranded_rows=qu.stranded_rejections(scores, t.model_score_rejections()),
+        orphan_loans=ds.orphan_loans(t.customers(), t.loan()))
+
+
+def export_scored_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = export.scored_loan_export(t.customers(), t.loan(), t.model_score())
+    export.write_export(spark, out, new_workspace(spark, "export"))
+    return out
+
+
+def audit_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return audit.audit_constraints({name: t.read(name) for name in (
+        "customers", "loan", "repayments", "model_score", "model_score_rejections")})
