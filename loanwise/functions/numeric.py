@@ -66,4 +66,4 @@ def text_to_iso_date(col: Column) -> Column:
     """A real calendar date written yyyy-MM-dd, else NULL."""
     s = strip_space(col)
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(s, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(s, "yyyy-MM-dd"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanwise.operators import audit, bands, metrics
 from loanwise.operators import quarantine as qu
 from loanwise.operators import dataset as ds
+from loanwise.operators import feed
 from loanwise.operators import features as fe
 from loanwise.operators import model as mo
 from loanwise.operators import validation as va
@@ -25,6 +26,8 @@ from loanwise.session import new_workspace
 from loanwise.sources.bundle import BundleRegistry, load_bundle
 from loanwise.sources.store import ScoreStore
 from loanwise.sources.tables import LendingTables
+from loanwise.streaming import ingest
+from loanwise.streaming import scoring as feed_scoring
 
 AS_OF = fe.DEFAULT_AS_OF
 
@@ -351,3 +354,43 @@ def audit_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return audit.audit_constraints({name: t.read(name) for name in (
         "customers", "loan", "repayments", "model_score", "model_score_rejections")})
+
+
+# -- raw loan feed ---------------------------------------------------------------
+
+FEED_FILE = "loan_feed.parquet"
+
+
+def conform_loan_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.conform_loan_feed(_tables(spark, base_dir).loan_feed())
+
+
+def duplicate_loan_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.duplicate_loan_ids(feed.conform_loan_feed(_tables(spark, base_dir).loan_feed()))
+
+
+def ingest_loan_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    workspace = new_workspace(spark, "feed-ingest")
+    query = ingest.start_feed_ingest(spark, base_dir, f"{workspace}/landed",
+                                     f"{workspace}/checkpoint", file_glob=FEED_FILE)
+    query.awaitTermination()
+    return ingest.read_landed(spark, f"{workspace}/landed")
+
+
+def score_loan_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    workspace = new_workspace(spark, "feed-scoring")
+    training.train_default_model(spark, _model_dataset(t), workspace, as_of=AS_OF)
+    ctx = feed_scoring.FeedScoring(
+        spark, t, ScoreStore(spark, f"{workspace}/store", t.model_score(), t.model_score_rejections()),
+        BundleRegistry(spark, workspace), f"{workspace}/stream", as_of=AS_OF)
+    query = feed_scoring.start_feed_scoring(ctx, base_dir, f"{workspace}/checkpoint",
+                                            file_glob=FEED_FILE, now=NOW)
+    query.awaitTermination()
+    return ctx.stream_scores()
+
+
+def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return feed_scoring.feed_quarantine(t.loan_feed(), t.customers(), t.repayments(),
+                                        t.model_score(), AS_OF)

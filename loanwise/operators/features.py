@@ -61,7 +61,7 @@ def _to_date(df: DataFrame, name: str, date_format: str | None) -> Column:
         return F.to_date(F.col(name))
     text = strip_space(F.col(name).cast("string"))
     if date_format:
-        return F.try_to_date(text, F.lit(date_format))
+        return F.try_to_date(text, date_format)
     return text.try_cast("date")
 
 
