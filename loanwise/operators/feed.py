@@ -38,8 +38,11 @@ def conform_messages(feed: DataFrame) -> DataFrame:
 
 
 def conform_loan_feed(feed: DataFrame) -> DataFrame:
-    """One typed row per distinct message_id."""
-    return conform_messages(feed.dropDuplicates(["message_id"]))
+    """One typed row per distinct message_id.
+
+    Rows that share a message_id are exact copies (a replayed delivery), so
+    dropping repeated whole rows leaves one row per message."""
+    return conform_messages(feed.distinct())
 
 
 def duplicate_loan_ids(conformed: DataFrame) -> DataFrame:

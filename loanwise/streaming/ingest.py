@@ -38,11 +38,15 @@ def unseen_messages(spark: SparkSession, conformed: DataFrame, landed: str) -> D
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, landed: str) -> int:
-    fresh = unseen_messages(spark, conform_loan_feed(batch), landed).persist()
+    # The typed batch is cached once: it is both the rows to land and the
+    # source of the ids probed against the landed table.
+    conformed = conform_loan_feed(batch).persist()
+    fresh = unseen_messages(spark, conformed, landed).persist()
     n = fresh.count()
     if n:
         fresh.write.mode("append").parquet(landed)
     fresh.unpersist()
+    conformed.unpersist()
     return n
 
 

@@ -124,13 +124,13 @@ def process_versions(ctx: FeedScoring, versions: DataFrame, now: dt.datetime) ->
 
 def score_feed_batch(ctx: FeedScoring, batch: DataFrame, now: dt.datetime | None = None) -> None:
     spark = ctx.spark
-    fresh = unseen_messages(spark, conform_loan_feed(batch), ctx.processed_path).persist()
-    if fresh.isEmpty():
-        fresh.unpersist()
-        return
-    process_versions(ctx, fresh, now or dt.datetime.now())
-    fresh.write.mode("append").parquet(ctx.processed_path)
+    conformed = conform_loan_feed(batch).persist()
+    fresh = unseen_messages(spark, conformed, ctx.processed_path).persist()
+    if not fresh.isEmpty():
+        process_versions(ctx, fresh, now or dt.datetime.now())
+        fresh.write.mode("append").parquet(ctx.processed_path)
     fresh.unpersist()
+    conformed.unpersist()
 
 
 def start_feed_scoring(ctx: FeedScoring, source_dir: str, checkpoint: str,
