@@ -81,23 +81,31 @@ def normalize_cuts(low: Column, medium: Column, high: Column) -> tuple[Column, C
     return lo, me, hi
 
 
-def quartile_bands(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """Fallback cuts: the interpolated quartiles of p, normalised."""
-    q = exact_quantiles(rows, groups, "p", list(QUARTILE_LEVELS))
-    wide = q.groupBy(*groups).agg(*[F.max(F.when(F.col("q") == F.lit(level), F.col("v"))).alias(name)
-                                    for level, name in zip(QUARTILE_LEVELS, ("_q1", "_q2", "_q3"))])
+def _quartiles_from(q: DataFrame, groups: list[str]) -> DataFrame:
+    wide = q.filter(F.col("q").isin(*QUARTILE_LEVELS)).groupBy(*groups).agg(
+        *[F.max(F.when(F.col("q") == F.lit(level), F.col("v"))).alias(name)
+          for level, name in zip(QUARTILE_LEVELS, ("_q1", "_q2", "_q3"))])
     lo, me, hi = normalize_cuts(F.col("_q1"), F.col("_q2"), F.col("_q3"))
     return wide.select(*groups, lo.alias("low_max"), me.alias("medium_max"), hi.alias("high_max"))
 
 
+def _candidates_from(q: DataFrame, groups: list[str]) -> DataFrame:
+    return (q.filter(F.col("q").isin(*CANDIDATE_LEVELS)
+                     & (F.col("n") >= 4) & (F.col("distinct_values") >= 4)
+                     & (F.col("v") > CUT_FLOOR) & (F.col("v") < CUT_CEILING))
+            .select(*groups, round_half_up(F.col("v"), 4).alias("cut")).distinct())
+
+
+def quartile_bands(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Fallback cuts: the interpolated quartiles of p, normalised."""
+    return _quartiles_from(exact_quantiles(rows, groups, "p", list(QUARTILE_LEVELS)), groups)
+
+
 def band_candidates(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Up to eight candidate cuts per group: quantiles at 0.15..0.85 strictly
     inside (0.01, 0.99), rounded half-up to 4 decimals, deduplicated. Groups
     with fewer than 4 rows or 4 distinct scores have none."""
-    q = exact_quantiles(rows, groups, "p", list(CANDIDATE_LEVELS))
-    return (q.filter((F.col("n") >= 4) & (F.col("distinct_values") >= 4)
-                     & (F.col("v") > CUT_FLOOR) & (F.col("v") < CUT_CEILING))
-            .select(*groups, round_half_up(F.col("v"), 4).alias("cut")).distinct())
+    return _candidates_from(exact_quantiles(rows, groups, "p", list(CANDIDATE_LEVELS)), groups)
 
 
 # Index triples (a, b, c) into the sorted candidate list, in lexicographic order.
@@ -113,7 +121,11 @@ def calibrate_bands(rows: DataFrame, groups: list[str]) -> DataFrame:
     counts of any triple are sums of adjacent bins: Low holds bins <= a,
     Medium a < bin <= b, High b < bin <= c and Very High bin > c.
     """
-    cands = band_candidates(rows, groups)
+    # One pass locates the order statistics of all eleven levels; candidates
+    # and the quartile fallback are both read from it.
+    levels = sorted(set(CANDIDATE_LEVELS) | set(QUARTILE_LEVELS))
+    quantiles = exact_quantiles(rows, groups, "p", levels)
+    cands = _candidates_from(quantiles, groups)
     cut_lists = cands.groupBy(*groups).agg(F.array_sort(F.collect_list("cut")).alias("cuts"))
     binned = null_safe_join(rows.select(*groups, "y", "p"), cut_lists, groups, "inner")
     binned = binned.select(*groups, F.size(F.filter("cuts", lambda c: c <= F.col("p"))).alias("bin"),
@@ -156,7 +168,7 @@ def calibrate_bands(rows: DataFrame, groups: list[str]) -> DataFrame:
                          F.col("cuts")[F.col("_best.t")[0]].alias("low_max"),
                          F.col("cuts")[F.col("_best.t")[1]].alias("medium_max"),
                          F.col("cuts")[F.col("_best.t")[2]].alias("high_max"))
-    fallback = quartile_bands(rows, groups)
+    fallback = _quartiles_from(quantiles, groups)
     out = null_safe_join(fallback, chosen.select(*groups, F.col("low_max").alias("_l"),
                                                   F.col("medium_max").alias("_m"),
                                                   F.col("high_max").alias("_h"),

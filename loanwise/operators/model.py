@@ -238,27 +238,38 @@ def model_terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "term_kind string, feature string, level string, coefficient double")
 
 
-def fit_fold_models(with_folds: DataFrame, k: int, parallelism: int | None = None) -> list:
-    """Fit one model per fold on the rows of the other folds.
+def fit_models(frames: list[DataFrame], parallelism: int | None = None) -> list[PipelineModel]:
+    """Fit one model per training frame.
 
     The fits are independent Spark jobs, submitted from a small thread pool
     the way Spark ML's CrossValidator does, so their stages share the cluster.
     """
-    def fit(f: int) -> PipelineModel:
-        return fit_default_model(with_folds.filter(F.col("fold") != f))
+    with ThreadPoolExecutor(max_workers=parallelism or len(frames)) as pool:
+        return list(pool.map(fit_default_model, frames))
 
-    with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
-        return list(pool.map(fit, range(k)))
 
+def with_fold_column(train: DataFrame, folds: DataFrame, key: str = "loan_id") -> DataFrame:
+    return train.join(folds.select(key, "fold"), key)
 
-def out_of_fold_predict(train: DataFrame, folds: DataFrame, k: int,
-                        key: str = "loan_id", parallelism: int | None = None) -> DataFrame:
-    """Score each row with a model fitted on the other folds only."""
-    with_folds = train.join(folds.select(key, "fold"), key)
-    models = fit_fold_models(with_folds, k, parallelism)
+
+def fold_training_frames(with_folds: DataFrame, k: int) -> list[DataFrame]:
+    return [with_folds.filter(F.col("fold") != f) for f in range(k)]
+
+
+def held_out_predictions(with_folds: DataFrame, models: list[PipelineModel],
+                         key: str = "loan_id") -> DataFrame:
+    """Each fold's rows scored by the model that did not see them."""
     parts = [predict(m, with_folds.filter(F.col("fold") == f), [key, LABEL, "fold"])
              for f, m in enumerate(models)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def out_of_fold_predict(train: DataFrame, folds: DataFrame, k: int,
+                        key: str = "loan_id", parallelism: int | None = None) -> DataFrame:
+    """Score each row with a model fitted on the other folds only."""
+    with_folds = with_fold_column(train, folds, key)
+    models = fit_models(fold_training_frames(with_folds, k), parallelism)
+    return held_out_predictions(with_folds, models, key)

@@ -85,11 +85,14 @@ def train_default_model(spark: SparkSession, dataset: DataFrame, work_root: str,
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     n0, n1 = mo.class_counts(valid)
     folds, mode = mo.plan_folds(n0, n1)
-    final = mo.fit_default_model(valid)
     if folds:
-        fold_of = mo.stratified_folds(valid, folds)
-        tuning = mo.out_of_fold_predict(valid, fold_of, folds)
+        # The final fit and the k fold fits are independent: fit them together.
+        with_folds = mo.with_fold_column(valid, mo.stratified_folds(valid, folds)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        final, *fold_models = mo.fit_models([valid] + mo.fold_training_frames(with_folds, folds))
+        tuning = mo.held_out_predictions(with_folds, fold_models)
     else:
+        final = mo.fit_default_model(valid)
         tuning = mo.predict(final, valid, ["loan_id", mo.LABEL])
     tuning = tuning.select("loan_id", mo.LABEL, "prob_default").checkpoint()
 
