@@ -184,6 +184,11 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest.approx_score_quantiles(_backtest_rows(spark, base_dir))
 
 
+def score_calibration_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return backtest.calibration_by_month(t.model_score(), t.loan())
+
+
 def quartile_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return bands.quartile_bands(_backtest_rows(spark, base_dir), backtest.GROUP)
 

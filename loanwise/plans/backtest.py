@@ -84,3 +84,31 @@ def approx_score_quantiles(rows: DataFrame, groups: list[str] = GROUP,
 def band_summary(rows: DataFrame, cuts=bands.DEFAULT_CUTS, groups: list[str] = GROUP) -> DataFrame:
     low, medium, high = cuts
     return bands.band_summary(rows, groups, low, medium, high)
+
+
+def _exact_ratio4(num_units: str, den: str) -> F.Column:
+    """num / den in units of 1e-4, rounded half-up, computed on integers."""
+    return F.expr(f"div(2 * {num_units} + {den}, 2 * {den})") / F.lit(10000.0)
+
+
+def calibration_by_month(model_score: DataFrame, loan: DataFrame) -> DataFrame:
+    """Calibration drift of stored scores: per model version and month of
+    prediction, the rows, mean stored probability, observed default rate
+    (current loan outcomes) and their gap, rounded half-up to 4 decimals.
+    Stored probabilities have 4 decimals, so both figures are computed
+    exactly on integer ten-thousandths, and the gap is the difference of the
+    rounded figures. Scores without a loan or a probability are left out."""
+    scores = (model_score.filter(F.col("prob_default").isNotNull())
+              .select("loan_id", "model_version",
+                      F.trunc(F.col("prediction_date"), "month").alias("prediction_month"),
+                      (F.col("prob_default") * 10000).cast("long").alias("p_units")))
+    outcomes = loan.select("loan_id", (F.col("loan_status") == F.lit("Default")).cast("int").alias("y"))
+    rows = scores.join(outcomes, "loan_id", "inner").fillna(0, ["y"])
+    agg = rows.groupBy("model_version", "prediction_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("p_units").alias("p_units"),
+        (F.sum("y") * 10000).alias("y_units"))
+    rounded = agg.select("model_version", "prediction_month", "rows",
+                         _exact_ratio4("p_units", "rows").alias("mean_prob_default"),
+                         _exact_ratio4("y_units", "rows").alias("default_rate"))
+    return rounded.withColumn("calibration_gap", round_half_up(
+        F.col("default_rate") - F.col("mean_prob_default"), 4))

@@ -162,3 +162,20 @@ q AS (SELECT model_version,
              CASE WHEN t >= 0.5 THEN vb - (vb - va) * (1 - t) ELSE va + (vb - va) * t END AS v FROM v)
 SELECT DISTINCT model_version, {_r4('v')} AS cut FROM q WHERE v > 0.01 AND v < 0.99
 """
+
+CALIBRATION_BY_MONTH_SQL = f"""
+WITH m AS (
+  SELECT s.model_version, CAST(date_trunc('month', s.prediction_date) AS DATE) AS prediction_month,
+         CAST(count(*) AS BIGINT) AS rows,
+         sum(CAST(s.prob_default * 10000 AS BIGINT)) AS p_units,
+         sum(CASE WHEN l.loan_status = 'Default' THEN 10000 ELSE 0 END) AS y_units
+  FROM model_score s JOIN loan l ON l.loan_id = s.loan_id
+  WHERE s.prob_default IS NOT NULL
+  GROUP BY 1, 2),
+r AS (
+  SELECT model_version, prediction_month, rows,
+         ((2 * p_units + rows) // (2 * rows)) / 10000.0 AS mean_prob_default,
+         ((2 * y_units + rows) // (2 * rows)) / 10000.0 AS default_rate
+  FROM m)
+SELECT *, {_r4('default_rate - mean_prob_default')} AS calibration_gap FROM r
+"""

@@ -97,13 +97,23 @@ def score_pending_once(spark: SparkSession, tables: LendingTables, store: ScoreS
 
 def refresh_scoring_quarantine(tables: LendingTables, store: ScoreStore, now: dt.datetime,
                                source_script: str = qu.SCORE_ONCE,
-                               as_of: dt.date | None = None) -> DataFrame:
-    """The model-free effect of one cycle on the quarantine (not published):
-    pending loans that pass validation count as scored this cycle."""
+                               as_of: dt.date | None = None, publish: bool = True) -> DataFrame:
+    """The model-free effect of one cycle on the quarantine: pending loans
+    that pass validation count as scored this cycle. When ``publish`` is set
+    the new table and the latest rejections file are written as new complete
+    versions (also when nothing is pending, so a replay repairs a cycle that
+    stopped half way); the returned frame is the table as published."""
     scores = store.scores()
     dataset = model_dataset(tables.customers(), tables.loan(), tables.repayments())
     engineered = engineered_features(pending_loans(dataset, scores), as_of=as_of or now.date())
-    valid, rejected = split_valid_rejected(with_reasons(engineered, with_target=False))
+    flagged = with_reasons(engineered, with_target=False).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, rejected = split_valid_rejected(flagged)
     scored_ids = scores.select("loan_id").unionByName(valid.select("loan_id"))
     records = qu.rejection_records(rejected, source_script)
-    return qu.refresh_quarantine(store.quarantine(), records, scored_ids, now)
+    refreshed = qu.refresh_quarantine(store.quarantine(), records, scored_ids, now)
+    if not publish:
+        return refreshed
+    store.publish_rejections_csv(rejected, rows=rejected.count())
+    store.publish_quarantine(refreshed)
+    flagged.unpersist()
+    return store.quarantine()

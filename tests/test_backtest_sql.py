@@ -22,6 +22,7 @@ CASES = [
     ("stored_band_mismatches", "STORED_BAND_MISMATCHES_SQL"),
     ("quartile_bands", "QUARTILE_BANDS_SQL"),
     ("band_candidates", "BAND_CANDIDATES_SQL"),
+    ("score_calibration_by_month", "CALIBRATION_BY_MONTH_SQL"),
 ]
 
 
