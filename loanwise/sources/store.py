@@ -59,9 +59,12 @@ class ScoreStore:
         return conform(self.base_scores, MODEL_SCORE).unionByName(appended)
 
     def append_scores(self, df: DataFrame, batch_id: str | None = None) -> str:
-        """Append one batch of scores (score_id is left NULL; loan_id is the key)."""
+        """Append one batch of scores (score_id is left NULL; loan_id is the
+        key). Loans that already have a stored score are dropped, so a loan
+        is scored at most once however often a batch is replayed."""
         path = f"{self.scores_path}/batch-{batch_id or uuid.uuid4().hex}"
-        conform(df, MODEL_SCORE).write.mode("errorifexists").parquet(path)
+        fresh = df.join(self.scores().select("loan_id").distinct(), "loan_id", "left_anti")
+        conform(fresh, MODEL_SCORE).write.mode("errorifexists").parquet(path)
         return path
 
     def quarantine(self) -> DataFrame:

@@ -95,6 +95,38 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Values a column takes when a batch does not carry it at all (explicit NULLs
+# stay NULL): loan status Active, instalment status Missed, 0 days late, and
+# the load time for creation stamps.
+COLUMN_DEFAULTS = {
+    "loan": {"loan_status": "Active"},
+    "repayments": {"status": "Missed", "days_late": 0, "created_at": None},
+    "customers": {"account_created_at": None},
+}
+
+
+def conform_with_defaults(df: DataFrame, name: str, now=None) -> DataFrame:
+    """Type a batch as table ``name``: present columns are cast (junk that
+    cannot be cast becomes NULL), absent ones take the table's default or
+    NULL. Creation stamps without a value default to ``now``."""
+    import datetime as dt
+
+    schema = SCHEMAS[name]
+    defaults = COLUMN_DEFAULTS.get(name, {})
+    now = now or dt.datetime.now()
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            value = now if defaults[field.name] is None else defaults[field.name]
+            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one lending table from parquet at ``path`` in its canonical schema."""
     return conform(spark.read.parquet(path), SCHEMAS[name])

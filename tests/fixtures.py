@@ -33,8 +33,8 @@ REPAYMENTS = [
 ]
 
 
-def write_tables(spark, folder: str, loans) -> str:
-    data = {"customers": CUSTOMERS, "loan": loans, "repayments": REPAYMENTS,
+def write_tables(spark, folder: str, loans, customers=None) -> str:
+    data = {"customers": customers or CUSTOMERS, "loan": loans, "repayments": REPAYMENTS,
             "model_score": [], "model_score_rejections": [], "loan_feed": []}
     for name, rows in data.items():
         schema = SCHEMAS[name]

@@ -92,3 +92,28 @@ def test_upsert_keeps_first_seen_and_old_rows(spark):
     assert (merged[5]["rejection_reasons"], merged[5]["updated_at"]) == ("a", t0)
     assert (merged[6]["rejection_reasons"], merged[6]["created_at"], merged[6]["updated_at"]) == ("new", t0, t1)
     assert (merged[7]["created_at"], merged[7]["updated_at"]) == (t1, t1)
+
+
+def test_append_keeps_one_score_per_loan(spark, scratch):
+    store = ScoreStore(spark, f"{scratch}/store")
+    now = dt.datetime(2026, 1, 1)
+    batch = spark.createDataFrame([(1, 10, now, 0.5, "Very High", "v")],
+                                  "loan_id bigint, customer_id bigint, prediction_date timestamp_ntz, "
+                                  "prob_default double, risk_band string, model_version string")
+    store.append_scores(batch)
+    store.append_scores(batch)
+    assert store.scores().count() == 1
+
+
+def test_conform_with_defaults(spark):
+    from loanwise.sources.tables import conform_with_defaults
+    now = dt.datetime(2026, 1, 1, 12)
+    raw = spark.createDataFrame([("7", "3", "2025-01-01", None)],
+                                "repayment_id string, loan_id string, due_date string, status string")
+    row = conform_with_defaults(raw, "repayments", now).first()
+    assert (row["repayment_id"], row["loan_id"], row["due_date"]) == (7, 3, dt.date(2025, 1, 1))
+    assert row["status"] is None          # sent as NULL: stays NULL
+    assert row["days_late"] == 0 and row["created_at"] == now
+    loans = conform_with_defaults(spark.createDataFrame([("5", "abc")], "loan_id string, loan_amount string"),
+                                  "loan", now).first()
+    assert loans["loan_status"] == "Active" and loans["loan_amount"] is None

@@ -112,3 +112,51 @@ def test_feed_scoring_is_independent_of_batching_and_restarts(spark, odd, sf0001
     assert {r["loan_id"] for r in written.collect()} == held_ids
     reasons = {r["loan_id"]: r["rejection_reasons"] for r in held.collect()}
     assert {r["loan_id"]: r["rejection_reasons"] for r in written.collect()} == reasons
+
+
+FEED_SCHEMA = ("message_id string, sent_at timestamp_ntz, received_at timestamp_ntz, loan_id string, "
+               "loan_name string, customer_id string, loan_amount string, intrest_rate string, "
+               "loan_terms_month string, disdursment_date string, loan_status string, "
+               "loan_type string, colletral_type string")
+
+
+def test_polling_retries_quarantined_feed_loans(spark, sf0001, scratch):
+    # Made-up feed messages: loan 50 of borrower 12 (invalid gender), sent twice.
+    sent = dt.datetime(2025, 6, 1)
+    feed = spark.createDataFrame([
+        ("00000000000000a1", sent, sent, " 50", "L50", "12", "1000.50", "9.5", "24", "2025-05-30",
+         None, "Home", "None"),
+        ("00000000000000a1", sent, sent, " 50", "L50", "12", "1000.50", "9.5", "24", "2025-05-30",
+         None, "Home", "None"),
+    ], FEED_SCHEMA)
+    broken = list(fixtures.CUSTOMERS) + [
+        (12, "Cy", "Ray", dt.date(1980, 1, 1), "x", "Single", "Retired", 30000, "Shelby", "South",
+         dt.datetime(2020, 1, 1))]
+    fixed = list(fixtures.CUSTOMERS) + [
+        (12, "Cy", "Ray", dt.date(1980, 1, 1), "Male", "Single", "Retired", 30000, "Shelby", "South",
+         dt.datetime(2020, 1, 1))]
+    bundles = f"{scratch}/bundles"
+    fixtures.publish_bundle(spark, bundles, sf0001)
+    before = fixtures.write_tables(spark, f"{scratch}/before", fixtures.loan_rows(10.0), customers=broken)
+    after = fixtures.write_tables(spark, f"{scratch}/after", fixtures.loan_rows(10.0), customers=fixed)
+    store = ScoreStore(spark, f"{scratch}/store")
+
+    def ctx(base):
+        return feed_scoring.FeedScoring(spark, LendingTables.from_dir(spark, base), store,
+                                        BundleRegistry(spark, bundles), f"{scratch}/stream", as_of=AS_OF)
+
+    first = ctx(before)
+    first.prepare()
+    feed_scoring.score_feed_batch(first, feed, dt.datetime(2026, 1, 1))
+    held = store.quarantine().collect()
+    assert [(r["loan_id"], r["rejection_reasons"], r["source_script"]) for r in held] == \
+        [(50, "gender must match allowed values", "score_loan_daemon")]
+    # The same message again is ignored: it was processed already.
+    feed_scoring.score_feed_batch(first, feed, dt.datetime(2026, 1, 2))
+    assert store.quarantine().first()["updated_at"] == dt.datetime(2026, 1, 1)
+
+    scored, quarantined = feed_scoring.retry_quarantined(ctx(after), dt.datetime(2026, 1, 3))
+    assert (scored, quarantined) == (1, 0)
+    assert store.quarantine().count() == 0
+    assert [r["loan_id"] for r in store.scores().collect()] == [50]
+    assert [r["message_id"] for r in ctx(after).stream_scores().collect()] == ["00000000000000a1"]
