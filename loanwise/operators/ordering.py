@@ -33,6 +33,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
+               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``small`` onto ``big`` on few-valued keys (NULL matching NULL).
+
+    Joining on a key with few values would send every row of a popular
+    value to one task, so the small side is broadcast, but only after its
+    row count is checked against ``row_limit``. Beyond that the keys are
+    many, the rows spread over them, and a plain join (with AQE's skew
+    handling) is used instead."""
+    if small.count() <= row_limit:
+        small = F.broadcast(small)
+    return null_safe_join(big, small, keys, how)
+
+
 def _slice(col: Column, buckets: int, descending: bool) -> Column:
     raw = F.least(F.greatest(F.floor(col * F.lit(float(buckets))), F.lit(0)),
                   F.lit(buckets - 1)).cast("int")
