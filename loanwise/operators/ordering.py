@@ -45,8 +45,12 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
     row count is checked against ``row_limit``. Beyond that the keys are
     many, the rows spread over them, and a plain join (with AQE's skew
     handling) is used instead."""
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
+    # Cached so that the count and the join read the small side once; it is
+    # kept only when the count shows it is small.
+    cached = small.persist()
+    if cached.count() <= row_limit:
+        return null_safe_join(big, F.broadcast(cached), keys, how)
+    cached.unpersist()
     return null_safe_join(big, small, keys, how)
 
 
