@@ -1,4 +1,4 @@
-"""Backtest jobs against the reference SQL."""
+"""Backtest jobs against their SQL statements run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Dataset, features and validation against the reference SQL."""
+"""Dataset, features and validation jobs against their SQL statements run in DuckDB."""
 
 from __future__ import annotations
 

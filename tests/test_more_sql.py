@@ -1,4 +1,4 @@
-"""Feed, status, export, audit and training-statistics jobs against the reference SQL."""
+"""Feed, status, export, audit and training-statistics jobs against their SQL statements run in DuckDB."""
 
 from __future__ import annotations
 
