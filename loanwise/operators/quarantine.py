@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanwise.functions.time import ntz_literal
 from loanwise.operators.validation import REASONS
 
 SCORING_STAGE = "scoring_validation"
@@ -53,7 +54,7 @@ def upsert_rejections(old: DataFrame, records: DataFrame, now: dt.datetime) -> D
     Only new: created_at = updated_at = now. Only old: unchanged. Records
     without a loan_id cannot be keyed and are left out; several records of
     one loan resolve to the one with the greatest payload."""
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz_literal(now)
     new = (records.filter(F.col("loan_id").isNotNull())
            .groupBy("loan_id").agg(F.max_by(F.struct(*RECORD_COLUMNS[1:]),
                                             F.col("snapshot_payload")).alias("n"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.functions.numeric import round_half_up
+from loanwise.functions.time import ntz_literal
 from loanwise.operators import quarantine as qu
 from loanwise.operators.bands import band_of
 from loanwise.operators.dataset import model_dataset, pending_loans
@@ -44,7 +45,7 @@ def score_frame(bundle: ModelBundle, valid: DataFrame, now: dt.datetime) -> Data
     low, medium, high = bundle.cuts
     p = F.col("prob_default")
     return predict(bundle.model, valid, ["loan_id", "customer_id"]).select(
-        "loan_id", "customer_id", F.lit(now).cast("timestamp_ntz").alias("prediction_date"),
+        "loan_id", "customer_id", ntz_literal(now).alias("prediction_date"),
         round_half_up(p, 4).cast("decimal(6,4)").alias("prob_default"),
         band_of(p, low, medium, high).alias("risk_band"),
         F.lit(bundle.model_version).alias("model_version"))

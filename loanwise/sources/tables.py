@@ -15,6 +15,8 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType,
                                StringType, StructField, StructType,
                                TimestampNTZType)
 
+from loanwise.functions.time import ntz_literal
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -120,8 +122,10 @@ def conform_with_defaults(df: DataFrame, name: str, now=None) -> DataFrame:
         if field.name in present:
             cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         elif field.name in defaults:
-            value = now if defaults[field.name] is None else defaults[field.name]
-            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+            if defaults[field.name] is None:
+                cols.append(ntz_literal(now).cast(field.dataType).alias(field.name))
+            else:
+                cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
