@@ -70,13 +70,14 @@ def _strip(col: str) -> str:
     return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-def _engineered(source: str) -> str:
+def _engineered(source: str, extra: tuple[str, ...] = ()) -> str:
+    passthrough = "".join(f"{c}, " for c in extra)
     cats = ["gender", "marital_status", "employment_status", "city", "state",
             "loan_type", "colletral_type"]
     stripped = ",\n       ".join(f"{_strip(c)} AS {c}" for c in cats)
     return f"""
 WITH s AS (
-  SELECT loan_id, loan_name, customer_id, full_name, date_of_birth,
+  SELECT {passthrough}loan_id, loan_name, customer_id, full_name, date_of_birth,
          CAST(annual_income AS DOUBLE) AS annual_income,
          CAST(loan_amount AS DOUBLE) AS loan_amount,
          CAST(intrest_rate AS DOUBLE) AS intrest_rate,
@@ -90,7 +91,7 @@ WITH s AS (
          {stripped}
   FROM ({source})
 )
-SELECT loan_id, loan_name, customer_id, full_name, date_of_birth, gender, marital_status,
+SELECT {passthrough}loan_id, loan_name, customer_id, full_name, date_of_birth, gender, marital_status,
        employment_status, annual_income, city, state, loan_amount, intrest_rate,
        loan_terms_month, disdursment_date, loan_status, loan_type, colletral_type,
        avg_days_late, num_30_plus_late, num_missed_payments, total_sheduled_payments,

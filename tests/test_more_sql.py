@@ -30,3 +30,10 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, statement):
     base = f"{data_root()}/{folder}"
     assert_same(getattr(jobs, job)(spark, base), duck(base), statement, digits=6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_quarantine_matches_sql(spark, folder):
+    from loanwise.streaming import scoring_sql
+    base = f"{data_root()}/{folder}"
+    assert_same(jobs.stream_quarantine(spark, base), duck(base), scoring_sql.STREAM_QUARANTINE_SQL)
