@@ -160,3 +160,21 @@ def test_polling_retries_quarantined_feed_loans(spark, sf0001, scratch):
     assert store.quarantine().count() == 0
     assert [r["loan_id"] for r in store.scores().collect()] == [50]
     assert [r["message_id"] for r in ctx(after).stream_scores().collect()] == ["00000000000000a1"]
+
+
+def test_polling_mode_scores_pending_loans(spark, sf0001, scratch):
+    base = fixtures.write_tables(spark, f"{scratch}/t", fixtures.loan_rows(10.0))
+    bundles = f"{scratch}/bundles"
+    fixtures.publish_bundle(spark, bundles, sf0001)
+    store = ScoreStore(spark, f"{scratch}/store")
+    ctx = feed_scoring.FeedScoring(spark, LendingTables.from_dir(spark, base), store,
+                                   BundleRegistry(spark, bundles), f"{scratch}/stream", as_of=AS_OF)
+    query = feed_scoring.start_polling(ctx, f"{scratch}/ck", interval="2 seconds")
+    try:
+        for _ in range(60):
+            if store.scores().count() == 3:
+                break
+            query.awaitTermination(5)
+    finally:
+        query.stop()
+    assert sorted(r["loan_id"] for r in store.scores().collect()) == [1, 2, 3]
