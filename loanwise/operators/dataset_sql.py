@@ -70,7 +70,7 @@ def _strip(col: str) -> str:
     return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-def _engineered(source: str, extra: tuple[str, ...] = ()) -> str:
+def engineered_sql(source: str, extra: tuple[str, ...] = ()) -> str:
     passthrough = "".join(f"{c}, " for c in extra)
     cats = ["gender", "marital_status", "employment_status", "city", "state",
             "loan_type", "colletral_type"]
@@ -106,14 +106,14 @@ FROM s
 """
 
 
-ENGINEERED_FEATURES_SQL = _engineered(MODEL_DATASET_SQL)
+ENGINEERED_FEATURES_SQL = engineered_sql(MODEL_DATASET_SQL)
 
 
 def _blank(col: str) -> str:
     return f"({col} IS NULL OR {_strip(col)} = '')"
 
 
-def _rule_rows(with_target: bool, with_duplicates: bool = True) -> list[tuple[str, str, str]]:
+def rule_conditions(with_target: bool, with_duplicates: bool = True) -> list[tuple[str, str, str]]:
     rows = []
     if with_duplicates:
         rows.append(("R01", "duplicate loan_id in dataset", "dup_rows > 1"))
@@ -163,7 +163,7 @@ def _rule_rows(with_target: bool, with_duplicates: bool = True) -> list[tuple[st
 
 def _flagged(source: str, with_target: bool) -> str:
     parts = ",\n    ".join(f"CASE WHEN {cond} THEN '{msg}' END"
-                            for _, msg, cond in _rule_rows(with_target))
+                            for _, msg, cond in rule_conditions(with_target))
     return f"""
 WITH e AS ({source}),
 d AS (SELECT *, count(*) OVER (PARTITION BY loan_id) AS dup_rows FROM e)
@@ -174,7 +174,7 @@ FROM d
 
 
 TRAINING_FLAGGED_SQL = _flagged(ENGINEERED_FEATURES_SQL, True)
-SCORING_FLAGGED_SQL = _flagged(_engineered(PENDING_LOANS_SQL), False)
+SCORING_FLAGGED_SQL = _flagged(engineered_sql(PENDING_LOANS_SQL), False)
 
 VALIDATE_TRAINING_ROWS_SQL = f"""
 SELECT loan_id, customer_id, rejection_reasons FROM ({TRAINING_FLAGGED_SQL})
@@ -195,4 +195,4 @@ RULE_FAILURES_SQL = "\nUNION ALL\n".join(
     f"SELECT loan_id, customer_id, '{code}' AS rule, '{msg}' AS message "
     f"FROM (SELECT *, count(*) OVER (PARTITION BY loan_id) AS dup_rows "
     f"FROM ({ENGINEERED_FEATURES_SQL})) WHERE {cond}"
-    for code, msg, cond in _rule_rows(True))
+    for code, msg, cond in rule_conditions(True))

@@ -172,3 +172,65 @@ class LendingTables:
 
     def loan_feed(self) -> DataFrame:
         return self.read("loan_feed")
+
+
+# Key column each table is split on when read over JDBC.
+JDBC_SPLIT_COLUMNS = {
+    "customers": "customer_id", "loan": "loan_id", "repayments": "repayment_id",
+    "model_score": "score_id", "model_score_rejections": "rejection_id",
+}
+
+
+@dataclass(frozen=True)
+class JdbcLendingTables:
+    """The lending tables read from a relational database over JDBC.
+
+    Each table is read in ``partitions`` parallel slices of its integer key
+    (bounds come from one min/max query per table), so no single task pulls a
+    whole table, and is projected onto the canonical schema like parquet input.
+    ``names`` maps table names to the database's names where they differ.
+    """
+
+    spark: SparkSession
+    url: str
+    properties: dict
+    partitions: int = 64
+    names: dict | None = None
+
+    def _db_name(self, name: str) -> str:
+        return (self.names or {}).get(name, name)
+
+    def read(self, name: str) -> DataFrame:
+        table = self._db_name(name)
+        key = JDBC_SPLIT_COLUMNS.get(name)
+        if key is None:
+            raw = self.spark.read.jdbc(self.url, table, properties=self.properties)
+            return conform(raw, SCHEMAS[name])
+        bounds = self.spark.read.jdbc(
+            self.url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) key_bounds",
+            properties=self.properties).first()
+        if bounds is None or bounds["lo"] is None:
+            raw = self.spark.read.jdbc(self.url, table, properties=self.properties)
+        else:
+            raw = self.spark.read.jdbc(self.url, table, column=key, lowerBound=int(bounds["lo"]),
+                                       upperBound=int(bounds["hi"]) + 1,
+                                       numPartitions=self.partitions, properties=self.properties)
+        return conform(raw, SCHEMAS[name])
+
+    def customers(self) -> DataFrame:
+        return self.read("customers")
+
+    def loan(self) -> DataFrame:
+        return self.read("loan")
+
+    def repayments(self) -> DataFrame:
+        return self.read("repayments")
+
+    def model_score(self) -> DataFrame:
+        return self.read("model_score")
+
+    def model_score_rejections(self) -> DataFrame:
+        return self.read("model_score_rejections")
+
+    def loan_feed(self) -> DataFrame:
+        return self.read("loan_feed")

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the quarantine feed scoring leaves."""
 
-from loanwise.operators.dataset_sql import REPAYMENT_ROLLUP_SQL, _engineered, _rule_rows
+from loanwise.operators.dataset_sql import REPAYMENT_ROLLUP_SQL, engineered_sql, rule_conditions
 from loanwise.operators.feed_sql import CONFORM_LOAN_FEED_SQL
 
 _VERSIONS = f"""
@@ -20,10 +20,10 @@ WHERE v.loan_id IS NOT NULL
 """
 
 _REASONS = ",\n    ".join(f"CASE WHEN {cond} THEN '{msg}' END"
-                         for _, msg, cond in _rule_rows(False, with_duplicates=False))
+                         for _, msg, cond in rule_conditions(False, with_duplicates=False))
 
 STREAM_QUARANTINE_SQL = f"""
-WITH e AS ({_engineered(_VERSIONS, ("message_id", "received_at"))}),
+WITH e AS ({engineered_sql(_VERSIONS, ("message_id", "received_at"))}),
 f AS (SELECT *, concat_ws('; ', {_REASONS}) AS rejection_reasons FROM e),
 g AS (SELECT *, max(CASE WHEN rejection_reasons = '' THEN 1 ELSE 0 END)
                   OVER (PARTITION BY loan_id) AS any_valid,
