@@ -44,9 +44,12 @@ def _engineered(t: LendingTables, as_of: dt.date = AS_OF) -> DataFrame:
     return fe.engineered_features(_model_dataset(t), as_of=as_of)
 
 
+def _pending(t: LendingTables) -> DataFrame:
+    return ds.pending_dataset(t.customers(), t.loan(), t.repayments(), t.model_score())
+
+
 def _pending_engineered(t: LendingTables, as_of: dt.date = AS_OF) -> DataFrame:
-    pending = ds.pending_loans(_model_dataset(t), t.model_score())
-    return fe.engineered_features(pending, as_of=as_of)
+    return fe.engineered_features(_pending(t), as_of=as_of)
 
 
 # -- dataset ---------------------------------------------------------------
@@ -70,8 +73,7 @@ def orphan_loans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pending_loans(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
-    return ds.pending_loans(_model_dataset(t), t.model_score())
+    return _pending(_tables(spark, base_dir))
 
 
 def check_table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,7 +342,7 @@ def scoring_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return status.one_row_counts(
         view_loans=dataset,
         scored_view_loans=ds.scored_loans(dataset, scores),
-        pending_loans=ds.pending_loans(dataset, scores),
+        pending_loans=_pending(t),
         pending_valid=flagged.filter(F.size(va.REASONS) == 0),
         pending_rejected=flagged.filter(F.size(va.REASONS) > 0),
         quarantine_rows=t.model_score_rejections(),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanwise.operators.ordering import join_small
+
 REPAYMENT_MEASURES = (
     "avg_days_late",
     "num_30_plus_late",
@@ -124,3 +126,29 @@ def scored_loans(dataset: DataFrame, scores: DataFrame) -> DataFrame:
     """Model-dataset rows that have a stored score (distinct loan ids)."""
     scored = scores.select("loan_id").distinct()
     return dataset.join(scored, "loan_id", "left_semi")
+
+
+def pending_dataset(customers: DataFrame, loan: DataFrame, repayments: DataFrame,
+                    scores: DataFrame) -> DataFrame:
+    """The model-dataset rows of loans without a stored score, built from
+    those loans only: their repayments are picked out by a semi-join before
+    the roll-up, so a cycle over a mostly scored book aggregates only the
+    instalments of its new loans. Equal to pending_loans(model_dataset(...))."""
+    scored = scores.select("loan_id").distinct()
+    unscored = loan.join(scored, "loan_id", "left_anti")
+    wanted = with_borrowers(unscored.select("loan_id", "customer_id"), customers).select("loan_id")
+    return enrich_loans(unscored, customers, repayments_of(repayments, wanted))
+
+
+# Up to this many loan ids (8 bytes each) are broadcast to filter repayments.
+ID_BROADCAST_LIMIT = 2_000_000
+
+
+def repayments_of(repayments: DataFrame, loan_ids: DataFrame) -> DataFrame:
+    """The repayment rows of the given loans.
+
+    When the id set is proven small it is broadcast, so repayments are
+    filtered inside the scan tasks and only the wanted rows are ever
+    shuffled; a larger set is semi-joined with a shuffle instead."""
+    return join_small(repayments, loan_ids.select("loan_id").distinct(), ["loan_id"], "left_semi",
+                      row_limit=ID_BROADCAST_LIMIT)

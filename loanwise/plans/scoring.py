@@ -21,7 +21,7 @@ from loanwise.functions.numeric import round_half_up
 from loanwise.functions.time import ntz_literal
 from loanwise.operators import quarantine as qu
 from loanwise.operators.bands import band_of
-from loanwise.operators.dataset import model_dataset, pending_loans
+from loanwise.operators.dataset import pending_dataset
 from loanwise.operators.features import engineered_features
 from loanwise.operators.model import predict
 from loanwise.operators.validation import REASONS, split_valid_rejected, with_reasons
@@ -56,8 +56,7 @@ def score_pending_once(spark: SparkSession, tables: LendingTables, store: ScoreS
                        source_script: str = qu.SCORE_ONCE,
                        as_of: dt.date | None = None) -> CycleResult:
     scores_before = store.scores()
-    dataset = model_dataset(tables.customers(), tables.loan(), tables.repayments())
-    pending = pending_loans(dataset, scores_before)
+    pending = pending_dataset(tables.customers(), tables.loan(), tables.repayments(), scores_before)
     engineered = engineered_features(pending, as_of=as_of or now.date())
     flagged = with_reasons(engineered, with_target=False).persist(StorageLevel.MEMORY_AND_DISK)
     counts = flagged.agg(F.count(F.lit(1)).alias("pending"),
@@ -105,8 +104,8 @@ def refresh_scoring_quarantine(tables: LendingTables, store: ScoreStore, now: dt
     versions (also when nothing is pending, so a replay repairs a cycle that
     stopped half way); the returned frame is the table as published."""
     scores = store.scores()
-    dataset = model_dataset(tables.customers(), tables.loan(), tables.repayments())
-    engineered = engineered_features(pending_loans(dataset, scores), as_of=as_of or now.date())
+    pending = pending_dataset(tables.customers(), tables.loan(), tables.repayments(), scores)
+    engineered = engineered_features(pending, as_of=as_of or now.date())
     flagged = with_reasons(engineered, with_target=False).persist(StorageLevel.MEMORY_AND_DISK)
     valid, rejected = split_valid_rejected(flagged)
     scored_ids = scores.select("loan_id").unionByName(valid.select("loan_id"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanwise.operators import quarantine as qu
-from loanwise.operators.dataset import enrich_loans
+from loanwise.operators.dataset import enrich_loans, repayments_of
 from loanwise.operators.feed import CONFORMED_SCHEMA, conform_loan_feed, earliest_version, latest_version
 from loanwise.operators.features import engineered_features
 from loanwise.operators.validation import REASONS, with_reasons
@@ -75,8 +75,7 @@ def enrich_versions(versions: DataFrame, customers: DataFrame, repayments: DataF
     """Feed versions shaped as model-dataset rows. Only repayments of the
     versions' loans are aggregated; the semi-join's small side is the batch."""
     loans = versions.select(*LOAN_COLUMNS, "message_id", "received_at")
-    wanted = versions.select("loan_id").distinct()
-    return enrich_loans(loans, customers, repayments.join(wanted, "loan_id", "left_semi"))
+    return enrich_loans(loans, customers, repayments_of(repayments, versions))
 
 
 def _flag_versions(versions: DataFrame, ctx_tables: LendingTables, as_of: dt.date) -> DataFrame:
