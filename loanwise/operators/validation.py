@@ -103,11 +103,26 @@ def rules(with_target: bool, with_duplicates: bool = True) -> list[Rule]:
     return out
 
 
+NULL_ID_SPREAD = 64
+
+
 def _with_duplicate_count(df: DataFrame, with_duplicates: bool) -> DataFrame:
+    """Add the number of rows sharing each row's loan_id (NULL ids count as
+    one shared value).
+
+    Rows are counted per id with a window, which reuses an existing loan_id
+    partitioning. Rows without an id would all meet in one window partition,
+    so they are spread over NULL_ID_SPREAD partitions instead and take their
+    count from a scalar subquery; its IS NULL filter is pushed to the scan,
+    so the subquery reads little more than the id column."""
     if not with_duplicates:
         return df
-    # NULL ids form one partition, so NULL keys match each other.
-    return df.withColumn(_DUPLICATE_COUNT, F.count(F.lit(1)).over(Window.partitionBy("loan_id")))
+    missing = F.col("loan_id").isNull()
+    spread = F.when(missing, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+                                    F.lit(NULL_ID_SPREAD)))
+    null_rows = df.filter(missing).agg(F.count(F.lit(1))).scalar()
+    per_id = F.count(F.lit(1)).over(Window.partitionBy(F.col("loan_id"), spread))
+    return df.withColumn(_DUPLICATE_COUNT, F.when(missing, null_rows).otherwise(per_id))
 
 
 def with_reasons(df: DataFrame, with_target: bool, with_duplicates: bool = True) -> DataFrame:
