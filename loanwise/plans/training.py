@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -97,10 +98,14 @@ def train_default_model(spark: SparkSession, dataset: DataFrame, work_root: str,
     tuning = tuning.select("loan_id", mo.LABEL, "prob_default").checkpoint()
 
     rows = tuning.select(F.lit(1).alias(_G), F.col(mo.LABEL).alias("y"), F.col("prob_default").alias("p"))
-    best = metrics.best_threshold(metrics.threshold_sweep(rows, [_G]), [_G]).first()
-    cuts = bands.calibrate_bands(rows, [_G]).first()
-    ranking = metrics.ranking_metrics(rows, [_G]).first()
-    brier = metrics.brier_score(rows, [_G]).first()
+    # The four tuning reductions read the same checkpointed probabilities and
+    # do not depend on each other, so their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        best_f = pool.submit(lambda: metrics.best_threshold(metrics.threshold_sweep(rows, [_G]), [_G]).first())
+        cuts_f = pool.submit(lambda: bands.calibrate_bands(rows, [_G]).first())
+        ranking_f = pool.submit(lambda: metrics.ranking_metrics(rows, [_G]).first())
+        brier_f = pool.submit(lambda: metrics.brier_score(rows, [_G]).first())
+        best, cuts, ranking, brier = best_f.result(), cuts_f.result(), ranking_f.result(), brier_f.result()
     low, medium, high = float(cuts["low_max"]), float(cuts["medium_max"]), float(cuts["high_max"])
     threshold = float(best["threshold"])
     band_summary = bands.band_summary(rows, [_G], low, medium, high).drop(_G)
