@@ -155,3 +155,12 @@ def test_missing_columns_are_named_sorted(spark):
     df = engineered_features(frame(spark, {}), as_of=AS_OF).drop("state", "city")
     with pytest.raises(MissingColumnsError, match=r"\['city', 'state'\]"):
         with_reasons(df, True)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from loanwise import jobs
+    engineered = jobs.engineered_features(spark, sf001)
+    def reasons(df):
+        return sorted((r["loan_id"], tuple(r["rejection_reasons"]))
+                      for r in with_reasons(df, True).select("loan_id", "rejection_reasons").collect())
+    assert reasons(engineered) == reasons(engineered.repartition(13)) == reasons(engineered.coalesce(1))
