@@ -169,3 +169,11 @@ def test_calibration_matches_brute_force(spark):
     assert got[3] == feasible
     if best is not None:
         assert got[:3] == best[1]
+
+
+def test_metrics_do_not_depend_on_partitioning(rows):
+    def snapshot(df):
+        rank = sorted(tuple(r) for r in metrics.ranking_metrics(df, G).collect())
+        cuts = sorted(tuple(r) for r in bands.calibrate_bands(df, G).collect())
+        return rank, cuts
+    assert snapshot(rows) == snapshot(rows.repartition(7)) == snapshot(rows.coalesce(1))
