@@ -76,6 +76,11 @@ def pending_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pending(_tables(spark, base_dir))
 
 
+def vintage_default_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return status.vintage_default_rates(t.customers(), t.loan())
+
+
 def check_table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return status.table_counts(t.customers(), t.loan(), t.repayments(), _model_dataset(t))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanwise.functions.numeric import round_half_up
+from loanwise.operators.dataset import default_flag, with_borrowers
 from loanwise.operators.validation import REASONS
 
 
@@ -49,3 +51,18 @@ def inspect_validation(flagged: DataFrame, rows: int = 5) -> DataFrame:
     # totals is a single-row global aggregate: joining on a constant attaches it.
     return (valid.unionByName(rejected).withColumn("_k", F.lit(1))
             .join(totals.withColumn("_k", F.lit(1)), "_k", "inner").drop("_k"))
+
+
+def vintage_default_rates(customers: DataFrame, loan: DataFrame) -> DataFrame:
+    """Loan cohorts: per disbursement year and loan type (exact text, NULL a
+    group of its own), over loans with a borrower, the loans, defaults
+    (status exactly 'Default'), default rate and mean interest rate, rounded
+    half-up to 4 decimals. Repayments are not read."""
+    loans = with_borrowers(loan.select("loan_id", "customer_id", "disdursment_date", "loan_status",
+                                       "loan_type", "intrest_rate"), customers)
+    cohorts = loans.groupBy(F.year("disdursment_date").alias("disbursement_year"), "loan_type").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum(default_flag()).cast("bigint").alias("defaults"),
+        F.avg(F.col("intrest_rate").cast("double")).alias("_rate"))
+    return cohorts.select("disbursement_year", "loan_type", "loans", "defaults",
+                          round_half_up(F.col("defaults") / F.col("loans"), 4).alias("default_rate"),
+                          round_half_up(F.col("_rate"), 4).alias("mean_intrest_rate"))

@@ -15,6 +15,7 @@ CASES = [
     ("duplicate_loan_ids", feed_sql.DUPLICATE_LOAN_IDS_SQL),
     ("stranded_rejections", status_sql.STRANDED_REJECTIONS_SQL),
     ("scoring_backlog", status_sql.SCORING_BACKLOG_SQL),
+    ("vintage_default_rates", status_sql.VINTAGE_DEFAULT_RATES_SQL),
     ("export_scored_loans", status_sql.EXPORT_SCORED_LOANS_SQL),
     ("audit_constraints", status_sql.AUDIT_CONSTRAINTS_SQL),
     ("inspect_training_data", status_sql.INSPECT_TRAINING_DATA_SQL),
