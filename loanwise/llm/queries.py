@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import sharding
+from loanwise.llm import pii, sharding
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,22 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of the common kinds."""
+    common = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    spans = F.col("spans")
+    found = pii.find_pii(_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in common),
+        F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        listed(spans).alias("spans"))
