@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import pii, sharding
+from loanwise.llm import mixing, pii, sharding
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,9 @@ def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in common),
         F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
         listed(spans).alias("spans"))
+
+
+def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mix the sources of all documents by the weights 3, 1 and 2 to one and a half times their words."""
+    mix = mixing.mix_sources(_table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
