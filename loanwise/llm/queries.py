@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import mixing, pii, sharding
+from loanwise.llm import mixing, packing, pii, sharding, tokens
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deal all documents to 40 shards of near equal bytes."""
     placed = sharding.shard_records(_table(spark, base_dir, "documents"), shards=40)
@@ -43,3 +49,10 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mix the sources of all documents by the weights 3, 1 and 2 to one and a half times their words."""
     mix = mixing.mix_sources(_table(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into as few sequences of 2048 as possible."""
+    pieces = tokens.token_pieces(_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"), length=2048)
+    digests = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return packing.pack_pieces(digests, capacity=2048)
