@@ -3,47 +3,89 @@
 from __future__ import annotations
 
 import array
+import functools
+import itertools
+import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Words that a task remembers with their ids; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words that a Python worker remembers with their ids, in each of two generations.
+REMEMBERED_WORDS = 200_000
 #: Token bytes after which a task hands on a batch.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 ID_BYTES = 4
 
 
 class WordEncoder:
-    """Encodes text word by word for a tokenizer whose tokens never span white space.
+    """Encodes text word by word for a lower-casing tokenizer that marks word ends with ``</w>``.
 
-    Most words come back again and again, so each distinct one is tokenized
-    once. Splitting at ASCII white space gives the same ids as the whole text.
+    Most words come back again and again, so a distinct one is tokenized once.
+    Splitting at ASCII white space gives the same ids as the whole text, and so
+    does setting a full stop or comma apart from the letters before it.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {mark: self._ids([mark.decode()])[0] for mark in (b".", b",")}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [array.array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _ids_of_letters(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of words of ASCII letters, read from one text: each word ends with a token that ends words."""
+        [encoded] = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        data, start = ids.tobytes(), 0
+        for end in (ends * ID_BYTES).tolist():
+            yield data[start:end]
+            start = end
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Make sure that ``known`` has all these words; what was not used for a generation is forgotten."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        missing = {w for w in words if w not in self.known}
+        again = {w for w in missing if w in self.older}
+        self.known.update((w, self.older[w]) for w in again)
+        missing -= again
+        marked = {w for w in missing if w[-1:] in self.marks and w[:-1].decode().isalpha()}
+        plain = list((missing - marked) | {w[:-1] for w in marked if w[:-1] not in self.known})
+        words_of_letters = [w for w in plain if w.isalpha()]
+        self.known.update(zip(words_of_letters, self._ids_of_letters(words_of_letters)))
+        plain = [w for w in plain if not w.isalpha()]
+        self.known.update(zip(plain, self._ids([w.decode() for w in plain])))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1:]]) for w in marked)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").encode().split() for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array.array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
+        split = [(t or "").encode().lower().split() for t in texts]
+        self._learn(set(itertools.chain.from_iterable(split)))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which later tasks use again."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id: int = 0,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and cut it where it is longer than ``length``.
@@ -61,7 +103,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
     end, step = end_id.to_bytes(ID_BYTES, "little"), length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value)
         for batch in batches:
             row, rows, held = [], [], 0
             for at in range(0, batch.num_rows, 256):
