@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import mixing, packing, pii, sharding, tokens
+from loanwise.llm import mixing, packing, pii, sharding, tokens, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,16 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = tokens.token_pieces(_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"), length=2048)
     digests = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.pack_pieces(digests, capacity=2048)
+
+
+def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from two thirds of the labels and marking the rest as held out."""
+    documents, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    machine = toxicity.train(documents, labels.where(~_held_out()))
+    scored = toxicity.score_toxicity(documents.select("doc_id", "text"), machine, name="score")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
