@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import mixing, packing, pii, sharding, tokens, toxicity
+from loanwise.llm import mixing, ngram_join, packing, pii, sharding, tokens, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents that share at least three quarters of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, base_dir, "documents"), percent=75)
