@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import mixing, ngram_join, packing, pii, sharding, tokens, toxicity
+from loanwise.llm import mixing, ngram_join, packing, pii, sharding, tokens, toxicity, warc
+from loanwise.session import new_workspace
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -74,3 +75,16 @@ def _held_out() -> Column:
 def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents that share at least three quarters of their five-word shingles."""
     return ngram_join.similar_documents(_table(spark, base_dir, "documents"), percent=75)
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives, each distinct payload once, and read the archives back."""
+    warc.register(spark)
+    folder = new_workspace(spark, "web-archive")
+    records = warc.page_records(_table(spark, base_dir, "pages"), date="2026-01-01T00:00:00Z")
+    records.write.format("warc").mode("append").save(folder)
+    page = r"^<urn:page:(.*)>$"
+    return spark.read.format("warc").load(folder).select(
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"), F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type", F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
