@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import mixing, ngram_join, packing, pii, sharding, tokens, toxicity, warc
+from loanwise.llm import html_text, mixing, ngram_join, packing, pii, sharding, tokens, toxicity, warc
 from loanwise.session import new_workspace
 
 
@@ -88,3 +88,9 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"), F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type", F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"))
+
+
+def extract_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    found = html_text.main_text(_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
