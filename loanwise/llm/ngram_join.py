@@ -31,8 +31,10 @@ from loanwise.llm.staging import staged
 
 #: Part of the hash range that the screen compares; it must exceed the part of a set that a partner may lack.
 SCREENED = 0.35
-#: Sets that the merge compares at a time, and in how many batches each takes part.
-BATCH_SETS, BATCHES = 64, 3
+#: Sets that the merge compares at a time.
+BATCH_SETS = 256
+#: Shingles of each prefix by which sets meet there: so many of the rarest and of the most frequent.
+RAREST, COMMONEST = 2, 1
 #: Document ids that are broadcast at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -188,7 +190,8 @@ def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_i
                   .select("id", "n", "shingles"), "join-distinct")
 
     near = staged(_prefixes(sets, percent), "join-prefixes")
-    tried = near.select("id", F.explode(F.slice(F.reverse("prefix"), 1, BATCHES)).alias("shingle"))
+    meeting = F.array_union(F.slice("prefix", 1, RAREST), F.slice(F.reverse("prefix"), 1, COMMONEST))
+    tried = near.select("id", F.explode(meeting).alias("shingle"))
     batches = tried.groupBy("shingle").agg(F.ceil(F.count("*") / BATCH_SETS).alias("batches"), F.count("*").alias("sets"))
     dealt = (tried.join(batches.where("sets > 1"), "shingle")
              .withColumn("batch", F.pmod(F.xxhash64("id", "shingle"), F.col("batches")))
