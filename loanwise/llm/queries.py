@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import html_text, mixing, ngram_join, packing, pii, sharding, tokens, toxicity, warc
+from loanwise.llm import html_text, mixing, ngram_join, packing, pii, sharding, tokens, top_k, toxicity, warc
 from loanwise.session import new_workspace
 
 
@@ -94,3 +94,9 @@ def extract_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of all web pages."""
     found = html_text.main_text(_table(spark, base_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def search_vectors_exactly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 best of all vectors for every fiftieth one, by integer inner product."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return top_k.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
