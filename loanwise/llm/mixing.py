@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanwise.llm.staging import staged
+from loanwise.llm.staging import broadcast_if_small, staged
 
 #: Documents that one task balances at a time; a larger source has more blocks.
 BLOCK_ROWS = 2048
@@ -179,5 +179,5 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...], share: float =
 def apply_mix(documents: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents with each row as often as the mix takes it; columns stay as they are."""
     copies = mix.groupBy(F.col(key).alias("_mixed")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = documents.join(copies, F.col(key).eqNullSafe(F.col("_mixed")))
+    taken = documents.join(broadcast_if_small(staged(copies, "mix-copies")), F.col(key).eqNullSafe(F.col("_mixed")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)

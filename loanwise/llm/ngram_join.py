@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from loanwise.llm.components import connected_components
 from loanwise.llm.shingles import shingle_hashes
-from loanwise.llm.staging import staged
+from loanwise.llm.staging import broadcast_if_small, staged
 
 #: Part of the hash range that the screen compares; it must exceed the part of a set that a partner may lack.
 SCREENED = 0.35
@@ -35,8 +35,6 @@ SCREENED = 0.35
 BATCH_SETS = 256
 #: Shingles of each prefix by which sets meet there: so many of the rarest and of the most frequent.
 RAREST, COMMONEST = 2, 1
-#: Document ids that are broadcast at most; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 
 def _screen(documents: DataFrame, spare: float) -> DataFrame:
@@ -180,8 +178,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_i
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     keyed = texts.where("id is not null")
     screened = staged(_screen(keyed, 1 - percent / 100), "join-screen")
-    ids = screened.where("is_open").select("id")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    ids = broadcast_if_small(screened.where("is_open").select("id"))
     whole = staged(_sets(keyed.join(ids, "id", "left_semi")).where("n > 0")
                    .withColumn("set", F.sha2("shingles", 256)), "join-sets")
     owners = whole.groupBy("set").agg(F.min("id").alias("owner"))

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanwise.session import new_workspace
 
+#: Some 30 MB in memory; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
@@ -17,3 +21,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = new_workspace(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark a staged table of a few narrow columns for broadcasting if it has at most ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
