@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanwise.llm.staging import broadcast_if_small, staged
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
@@ -38,6 +40,8 @@ CONTAINERS = frozenset("html body div section article main td center".split())
 MOST = 0.7
 #: Paths with a smaller part of a host's votes do not win.
 LEAST_VOTES = 0.1
+#: Hosts whose paths are broadcast at most, so that pages need not be shuffled.
+BROADCAST_HOSTS = 100_000
 
 
 class Page(HTMLParser):
@@ -200,4 +204,5 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             texts = [Page(page.as_py() or "").text(paths.as_py() or []) for page, paths in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=schema.names)
 
-    return hosted.join(winning_paths(hosted), "host", "left").select(key, url, "html", "paths").mapInArrow(extract, schema)
+    paths = broadcast_if_small(staged(winning_paths(hosted), "host-paths"), rows=BROADCAST_HOSTS)
+    return hosted.join(paths, "host", "left").select(key, url, "html", "paths").mapInArrow(extract, schema)

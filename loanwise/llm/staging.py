@@ -23,6 +23,6 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark a staged table of a few narrow columns for broadcasting if it has at most ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+def broadcast_if_small(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a staged table of a few narrow columns for broadcasting if it has at most so many rows."""
+    return F.broadcast(keys) if keys.count() <= rows else keys
