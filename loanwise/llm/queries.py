@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import html_text, mixing, ngram_join, packing, pii, sharding, tokens, top_k, toxicity, warc
+from loanwise.llm import html_text, mixing, neighbours, ngram_join, packing, pii, sharding, tokens, top_k, toxicity, warc
 from loanwise.session import new_workspace
 
 
@@ -100,3 +100,9 @@ def search_vectors_exactly(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 best of all vectors for every fiftieth one, by integer inner product."""
     vectors = _table(spark, base_dir, "embeddings")
     return top_k.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def search_vectors_by_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth one, found by a neighbour graph."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.approximate_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
