@@ -17,14 +17,19 @@ PLAIN_INTEGER = r"^-?[0-9]+$"
 LENIENT_NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$"
 
 
+# How far below a half, in units of the last digit kept, a double still counts
+# as that half. A ratio such as 57 / 800 = 0.07125 has no exact double and can
+# fall short of it by about 1e-12 units; true values do not come this close.
+HALF_TOLERANCE = 1e-9
+
+
 def round_half_up(col: Column, digits: int) -> Column:
-    """Round a double half-up to ``digits`` decimals, computed in doubles.
+    """Round a double half-up to ``digits`` decimals, by its decimal value.
 
-    floor(x * 10^d + 0.5) / 10^d gives the same result in Spark and DuckDB,
-    unlike ``round``/``bround`` whose tie handling differs between engines.
+    57 / 800 gives 0.0713 at 4 digits, although its double lies below 0.07125.
     """
     scale = float(10 ** digits)
-    return F.floor(col * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.floor(col * F.lit(scale) + F.lit(0.5 + HALF_TOLERANCE)) / F.lit(scale)
 
 
 def nan_to_null(col: Column) -> Column:

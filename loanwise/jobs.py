@@ -370,7 +370,12 @@ def audit_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- raw loan feed ---------------------------------------------------------------
 
-FEED_FILE = "loan_feed.parquet"
+def _feed_path(base_dir: str) -> str:
+    """The feed table for a stream, be it one file or a folder of part files.
+
+    A streaming source takes a single file only by way of a pattern, so the
+    last letter of the name is written as one."""
+    return f"{base_dir.rstrip('/')}/loan_feed.parque[t]"
 
 
 def conform_loan_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,8 +388,8 @@ def duplicate_loan_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_loan_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "feed-ingest")
-    query = ingest.start_feed_ingest(spark, base_dir, f"{workspace}/landed",
-                                     f"{workspace}/checkpoint", file_glob=FEED_FILE)
+    query = ingest.start_feed_ingest(spark, _feed_path(base_dir), f"{workspace}/landed",
+                                     f"{workspace}/checkpoint")
     query.awaitTermination()
     return ingest.read_landed(spark, f"{workspace}/landed")
 
@@ -396,8 +401,8 @@ def score_loan_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = feed_scoring.FeedScoring(
         spark, t, ScoreStore(spark, f"{workspace}/store", t.model_score(), t.model_score_rejections()),
         BundleRegistry(spark, workspace), f"{workspace}/stream", as_of=AS_OF)
-    query = feed_scoring.start_feed_scoring(ctx, base_dir, f"{workspace}/checkpoint",
-                                            file_glob=FEED_FILE, now=NOW)
+    query = feed_scoring.start_feed_scoring(ctx, _feed_path(base_dir), f"{workspace}/checkpoint",
+                                            now=NOW)
     query.awaitTermination()
     return ctx.stream_scores()
 

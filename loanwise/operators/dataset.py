@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanwise.operators.ordering import join_small
+from loanwise.operators.validation import require_inputs
 
 REPAYMENT_MEASURES = (
     "avg_days_late",
@@ -68,7 +69,9 @@ def with_borrowers(loan: DataFrame, customers: DataFrame) -> DataFrame:
 
 def enrich_loans(loans: DataFrame, customers: DataFrame, repayments: DataFrame) -> DataFrame:
     """Shape loan rows as model dataset rows: borrower fields, repayment
-    measures (0 when a loan has none) and the default flag."""
+    measures (0 when a loan has none) and the default flag. Fails when a
+    table's source lacks a column that validation needs."""
+    require_inputs(loans, customers, repayments)
     rollup = repayment_rollup(repayments)
     joined = with_borrowers(loans, customers).join(rollup, "loan_id", "left")
     zero_filled = {

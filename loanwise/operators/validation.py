@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanwise.functions.text import is_blank
 from loanwise.sources.tables import (EMPLOYMENT_STATUSES, GENDERS, LOAN_TYPES,
-                                     MARITAL_STATUSES)
+                                     MARITAL_STATUSES, absent_columns)
 
 REQUIRED_COLUMNS = (
     "loan_id", "customer_id", "date_of_birth", "gender", "marital_status",
@@ -25,6 +25,8 @@ REQUIRED_COLUMNS = (
     "total_sheduled_payments",
 )
 TRAINING_REQUIRED_COLUMNS = REQUIRED_COLUMNS + ("default_flag",)
+# Columns of the borrower, loan and repayment tables from which those are made.
+INPUT_COLUMNS = frozenset(REQUIRED_COLUMNS) | {"loan_status", "days_late", "status"}
 
 REASONS = "rejection_reasons"
 _DUPLICATE_COUNT = "__loan_id_rows"
@@ -41,6 +43,15 @@ class MissingColumnsError(ValueError):
     pass
 
 
+def require_inputs(*tables: DataFrame) -> None:
+    """Fail with the sorted names of columns that the rules or the default flag
+    need and that the tables' sources lack; NULLs in their place would only
+    make every row fail."""
+    missing = sorted(absent_columns(*tables) & INPUT_COLUMNS)
+    if missing:
+        raise MissingColumnsError(f"Missing required columns: {missing}")
+
+
 def require_columns(df: DataFrame, required) -> None:
     """Fail with the sorted names of absent required columns."""
     missing = sorted(set(required) - set(df.columns))

@@ -10,7 +10,7 @@ WHERE s.prob_default IS NOT NULL
 
 
 def _r4(expr: str) -> str:
-    return f"floor(({expr}) * 10000 + 0.5) / 10000"
+    return f"floor(({expr}) * 10000 + 0.500000001) / 10000"
 
 
 _PAIRS = f"""

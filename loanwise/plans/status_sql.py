@@ -105,9 +105,9 @@ VINTAGE_DEFAULT_RATES_SQL = """
 SELECT CAST(year(l.disdursment_date) AS INTEGER) AS disbursement_year, l.loan_type,
        CAST(count(*) AS BIGINT) AS loans,
        CAST(sum(CASE WHEN l.loan_status = 'Default' THEN 1 ELSE 0 END) AS BIGINT) AS defaults,
-       floor(sum(CASE WHEN l.loan_status = 'Default' THEN 1 ELSE 0 END) / count(*) * 10000 + 0.5) / 10000
+       floor(sum(CASE WHEN l.loan_status = 'Default' THEN 1 ELSE 0 END) / count(*) * 10000 + 0.500000001) / 10000
            AS default_rate,
-       floor(avg(CAST(l.intrest_rate AS DOUBLE)) * 10000 + 0.5) / 10000 AS mean_intrest_rate
+       floor(avg(CAST(l.intrest_rate AS DOUBLE)) * 10000 + 0.500000001) / 10000 AS mean_intrest_rate
 FROM loan l JOIN customers c ON c.customer_id = l.customer_id
 GROUP BY 1, 2
 """

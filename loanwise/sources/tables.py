@@ -85,18 +85,28 @@ REPAYMENT_STATUSES = ("Paid", "Missed", "Partial")
 RISK_BANDS = ("Low", "Medium", "High", "Very High")
 
 
+ABSENT = "absent_in_source"
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL."""
+    """Project ``df`` onto ``schema``: cast present columns, add absent ones as NULL.
+
+    Absent columns are marked as such in their metadata, see ``absent_columns``."""
     present = set(df.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name, metadata={ABSENT: True}))
     return df.select(*cols)
 
 
+def absent_columns(*tables: DataFrame) -> set[str]:
+    """Names of the columns that the tables' sources did not have at all."""
+    return {f.name for df in tables for f in df.schema.fields if f.metadata.get(ABSENT)}
+
+
 # Values a column takes when a batch does not carry it at all (explicit NULLs
 # stay NULL): loan status Active, instalment status Missed, 0 days late, and
 # the load time for creation stamps.
