@@ -127,7 +127,7 @@ def calibrate_bands(rows: DataFrame, groups: list[str]) -> DataFrame:
     quantiles = exact_quantiles(rows, groups, "p", levels)
     cands = _candidates_from(quantiles, groups)
     cut_lists = cands.groupBy(*groups).agg(F.array_sort(F.collect_list("cut")).alias("cuts"))
-    binned = join_small(rows.select(*groups, "y", "p"), cut_lists, groups, "inner")
+    binned = join_small(rows.select(*groups, "y", "p"), cut_lists, groups, "inner", cache=True)
     binned = binned.select(*groups, F.size(F.filter("cuts", lambda c: c <= F.col("p"))).alias("bin"),
                            "y")
     hist = binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("d"))

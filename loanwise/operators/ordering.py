@@ -37,20 +37,23 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               row_limit: int = BROADCAST_ROW_LIMIT, cache: bool = False) -> DataFrame:
     """Join ``small`` onto ``big`` on few-valued keys (NULL matching NULL).
 
     Joining on a key with few values would send every row of a popular
     value to one task, so the small side is broadcast, but only after its
     row count is checked against ``row_limit``. Beyond that the keys are
     many, the rows spread over them, and a plain join (with AQE's skew
-    handling) is used instead."""
-    # Cached so that the count and the join read the small side once; it is
-    # kept only when the count shows it is small.
-    cached = small.persist()
-    if cached.count() <= row_limit:
-        return null_safe_join(big, F.broadcast(cached), keys, how)
-    cached.unpersist()
+    handling) is used instead.
+
+    ``cache`` keeps a small side that is costly to compute for the rest of the
+    session, so that the count and the join read it once. Jobs that run again
+    and again leave it off, or their cached frames would pile up."""
+    counted = small.persist() if cache else small
+    if counted.count() <= row_limit:
+        return null_safe_join(big, F.broadcast(counted), keys, how)
+    if cache:
+        counted.unpersist()
     return null_safe_join(big, small, keys, how)
 
 

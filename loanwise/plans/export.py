@@ -34,5 +34,4 @@ def write_export(spark: SparkSession, export: DataFrame, root: str) -> str:
     """Publish the export as the newest CSV version (header, text kept as is,
     quotes doubled, decimals in plain notation); returns its folder."""
     table = VersionedTable(spark, root, fmt="csv", options=CSV_OPTIONS)
-    table.publish(export)
-    return table.latest_path() or table.version_path(table.latest()[0])
+    return table.version_path(table.publish(export))

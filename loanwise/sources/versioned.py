@@ -54,16 +54,19 @@ class VersionedTable:
     def publish(self, df: DataFrame, rows: int | None = None, note: str = "") -> int:
         """Write ``df`` as the next version and log it; returns the version.
 
-        ``rows`` may be passed when the caller already knows it; 0 writes no
-        data files at all (an empty state)."""
+        ``rows`` may be passed when the caller already knows it. An empty
+        state is written too: one file without rows, but with its header."""
         current = self.latest()
         version = 1 if current is None else current[0] + 1
-        if rows is None:
-            df = df.persist()
-            rows = df.count()
-        if rows > 0:
-            writer = df.write.format(self.fmt).options(**self.options).mode("errorifexists")
+        cached = df.persist() if rows is None else None
+        try:
+            rows = df.count() if rows is None else rows
+            state = df if rows else self.spark.createDataFrame([], df.schema)
+            writer = state.write.format(self.fmt).options(**self.options).mode("errorifexists")
             writer.save(self.version_path(version))
+        finally:
+            if cached is not None:
+                cached.unpersist()
         entry = self.spark.createDataFrame(
             [(version, rows, dt.datetime.now(), note)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)

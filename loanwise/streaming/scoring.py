@@ -68,7 +68,15 @@ class FeedScoring:
         ensure_table(self.spark, self.stream_scores_path, STREAM_SCORES_SCHEMA)
 
     def stream_scores(self) -> DataFrame:
-        return self.spark.read.schema(STREAM_SCORES_SCHEMA).parquet(self.stream_scores_path)
+        """One row per feed loan scored here, with the message it was scored from.
+
+        A batch writes this table before the score table. If it stops in
+        between, its replay writes here again; only rows whose score was
+        stored count, and those of one loan are one."""
+        written = self.spark.read.schema(STREAM_SCORES_SCHEMA).parquet(self.stream_scores_path)
+        stored = self.store.scores().select("loan_id", "prob_default", "risk_band", "model_version")
+        return (written.join(stored, ["loan_id", "prob_default", "risk_band", "model_version"], "left_semi")
+                .dropDuplicates(["loan_id"]))
 
 
 def enrich_versions(versions: DataFrame, customers: DataFrame, repayments: DataFrame) -> DataFrame:
@@ -147,11 +155,12 @@ def start_feed_scoring(ctx: FeedScoring, source_dir: str, checkpoint: str,
 
 
 def retry_quarantined(ctx: FeedScoring, now: dt.datetime | None = None) -> tuple[int, int]:
-    """Re-validate the latest processed version of every feed loan still in
-    quarantine, so repaired borrower or repayment data gets it scored."""
+    """Re-validate all processed versions of every feed loan still in
+    quarantine, so repaired borrower or repayment data gets it scored from its
+    earliest valid version."""
     held = ctx.store.quarantine().filter(F.col("source_script") == qu.SCORE_STREAM).select("loan_id")
     versions = read_landed(ctx.spark, ctx.processed_path).join(held, "loan_id", "left_semi")
-    return process_versions(ctx, latest_version(versions), now or dt.datetime.now())
+    return process_versions(ctx, versions, now or dt.datetime.now())
 
 
 def start_polling(ctx: FeedScoring, checkpoint: str, interval: str = "10 seconds") -> StreamingQuery:

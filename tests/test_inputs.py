@@ -37,3 +37,20 @@ def test_a_feed_in_several_part_files_is_streamed_whole(spark, sf0001, scratch):
     (57, 800, 0.0713), (1, 8, 0.125), (12514, 40000, 0.3129), (23, 32, 0.7188), (1, 3, 0.3333), (0, 5, 0.0), (5, 5, 1.0)])
 def test_ratios_on_a_half_round_up(spark, part, whole, expected):
     assert spark.range(1).select(round_half_up(F.lit(part) / F.lit(whole), 4)).first()[0] == expected
+
+
+def test_an_empty_export_has_its_header(spark, scratch):
+    from loanwise.plans import export
+    columns = ", ".join(f"{c} string" for c in export.EXPORT_COLUMNS)
+    folder = export.write_export(spark, spark.createDataFrame([], columns), f"{scratch}/exports")
+    assert spark.read.text(folder).first()["value"] == ",".join(export.EXPORT_COLUMNS)
+
+
+def test_publishing_leaves_nothing_cached(spark, scratch):
+    from loanwise.sources.versioned import VersionedTable
+    table = VersionedTable(spark, scratch)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for n in range(3):
+        table.publish(spark.range(n))
+    assert table.latest() == (3, 2)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

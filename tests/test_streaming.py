@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 
 from pyspark.sql import functions as F
@@ -178,3 +179,27 @@ def test_polling_mode_scores_pending_loans(spark, sf0001, scratch):
     finally:
         query.stop()
     assert sorted(r["loan_id"] for r in store.scores().collect()) == [1, 2, 3]
+
+
+def test_a_batch_stopped_between_its_writes_scores_each_loan_once(spark, sf0001, scratch, monkeypatch):
+    # A made-up feed message: loan 50 of a valid borrower.
+    sent = dt.datetime(2025, 6, 1)
+    feed = spark.createDataFrame([("00000000000000b2", sent, sent, "50", "L50", "11", "1000.50", "9.5", "24",
+                                   "2025-05-30", None, "Home", "None")], FEED_SCHEMA)
+    base = fixtures.write_tables(spark, f"{scratch}/t", fixtures.loan_rows(10.0))
+    fixtures.publish_bundle(spark, f"{scratch}/bundles", sf0001)
+    store = ScoreStore(spark, f"{scratch}/store")
+    ctx = feed_scoring.FeedScoring(spark, LendingTables.from_dir(spark, base), store,
+                                   BundleRegistry(spark, f"{scratch}/bundles"), f"{scratch}/stream", as_of=AS_OF)
+    ctx.prepare()
+
+    def stop(*_args, **_kwargs):
+        raise InterruptedError
+
+    for step in ("append_scores", "publish_quarantine"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(store, step, stop)
+            feed_scoring.score_feed_batch(ctx, feed, dt.datetime(2026, 1, 1))
+    feed_scoring.score_feed_batch(ctx, feed, dt.datetime(2026, 1, 1))
+    assert [r["loan_id"] for r in store.scores().collect()] == [50]
+    assert [(r["loan_id"], r["message_id"]) for r in ctx.stream_scores().collect()] == [(50, "00000000000000b2")]
