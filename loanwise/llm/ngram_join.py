@@ -31,12 +31,21 @@ from loanwise.llm.staging import broadcast_if_small, staged
 
 #: Part of the hash range that the screen compares; it must exceed the part of a set that a partner may lack.
 SCREENED = 0.35
+#: Texts whose shingles a task holds at a time.
+BATCH_TEXTS = 2048
 #: Sets that the merge compares at a time.
 BATCH_SETS = 256
 #: Shingles of each prefix by which sets meet there: so many of the rarest and of the most frequent.
 RAREST, COMMONEST = 2, 1
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_TEXTS``, which bounds the shingles held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
+
+
 def _screen(documents: DataFrame, spare: float) -> DataFrame:
     """Per key: the size ``n`` of its set and whether it may have a partner (``is_open``).
 
@@ -47,14 +56,12 @@ def _screen(documents: DataFrame, spare: float) -> DataFrame:
     schema = StructType([documents.schema[0]]).add("shingle", "long").add("needed", "integer").add("n", "integer")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, sampled = [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py())
                 sizes.append(len(hashes))
                 sampled.append(hashes[:np.searchsorted(hashes, limit)])
-            if not sizes:
-                continue
             size, taken = np.array(sizes), np.array([len(s) for s in sampled])
             row = np.repeat(np.arange(len(size)), taken)
             shingle, which, count = np.unique(np.concatenate(sampled), return_inverse=True, return_counts=True)
@@ -86,7 +93,7 @@ def _sets(documents: DataFrame) -> DataFrame:
     schema = StructType([documents.schema[0]]).add("n", "integer").add("shingles", "binary")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [shingle_hashes(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int32()),

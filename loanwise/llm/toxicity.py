@@ -32,6 +32,8 @@ STEMS = (4, 5)
 FEATURES, CLEAR = 512, 5.0
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Texts whose terms a task holds at a time.
+BATCH_TEXTS = 512
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -111,7 +113,10 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "terms": [sorted(term_ids(t)) for t in batch["text"]]})
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.iloc[at:at + BATCH_TEXTS]
+                found = [np.fromiter(sorted(term_ids(t)), np.int32) for t in part["text"]]
+                yield pd.DataFrame({"label": part["label"].to_numpy(), "terms": found})
 
     rows = staged(texts.select("label", "text").mapInPandas(terms, "label int, terms array<int>"), "toxicity-terms")
     size = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
