@@ -7,7 +7,9 @@ tied scores, an evenly spaced ladder and a ladder with inverted labels.
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +142,15 @@ def test_classification_report_ties(rows):
     assert got["weighted avg"][0] == pytest.approx(0.75)
 
 
+def _exact_cut(values, q):
+    """The interpolated quantile in exact fractions, rounded half-up to 4 decimals."""
+    ordered, level = sorted(Fraction(str(v)) for v in values), Fraction(str(round(q, 6)))
+    place = (len(ordered) - 1) * level
+    low = math.floor(place)
+    value = ordered[low] + (ordered[min(low + 1, len(ordered) - 1)] - ordered[low]) * (place - low)
+    return math.floor(value * 10_000 + Fraction(1, 2)) / 10_000
+
+
 def test_calibration_matches_brute_force(spark):
     rng = random.Random(3)
     data = [("g", int(rng.random() < p), p) for p in (round(rng.random(), 3) for _ in range(300))]
@@ -147,7 +158,7 @@ def test_calibration_matches_brute_force(spark):
     got = by_group(bands.calibrate_bands(df, G), "low_max", "medium_max", "high_max", "feasible_triples")["g"]
     ps = [p for _, _, p in data]
     ys = [y for _, y, _ in data]
-    cands = sorted({round(_numpy_quantile(ps, q), 4) for q in bands.CANDIDATE_LEVELS
+    cands = sorted({_exact_cut(ps, q) for q in bands.CANDIDATE_LEVELS
                     if 0.01 < _numpy_quantile(ps, q) < 0.99})
     best, feasible = None, 0
     for a, b, c in itertools.combinations(cands, 3):
