@@ -28,6 +28,8 @@ REPEATING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 LISTS = frozenset("ul ol dl table select".split())
 NEVER_TEXT = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg "
                        "object canvas dialog menu".split())
+#: What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Parts of class and id names, and roles, that mark what surrounds an article.
 AROUND = frozenset("ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment "
                    "comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation "
@@ -85,6 +87,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag == "body" or tag not in IN_HEAD and self.tag[self.open[-1]] == "head":
+            self.leave({"head"}, until=frozenset())
         if tag in VOID:
             return
         if tag not in INLINE:
@@ -127,6 +131,8 @@ class Page(HTMLParser):
         self.leave({tag}, until=frozenset() if tag not in INLINE else CONTAINERS | LISTS)
 
     def handle_data(self, data: str) -> None:
+        if self.tag[self.open[-1]] == "head" and data.strip():
+            self.leave({"head"}, until=frozenset())
         own = self.open[-1]
         if self.hidden[own]:
             return

@@ -50,5 +50,15 @@ def test_the_winning_path_decides_for_an_unclear_page():
     assert unclear.text([]) == "Short story. Longish"
 
 
+LEAD = "The lead says in a sentence what happened."
+BODY = "The body then tells the whole story in many more words, with all that was said, seen and written about it that day. " * 2
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body class=x><div>"])
+def test_a_head_ends_without_its_end_tag(start):
+    page = html_text.Page(f"<html><head><meta charset=utf-8><title>t</title><script>1</script>{start}<p>{LEAD}")
+    assert page.text([]) == LEAD
+
+
 def test_no_pages_give_no_rows(spark):
     assert html_text.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
