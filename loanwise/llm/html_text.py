@@ -30,12 +30,16 @@ NEVER_TEXT = frozenset("head script style noscript template nav footer aside for
                        "object canvas dialog menu".split())
 #: What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
-#: Parts of class and id names, and roles, that mark what surrounds an article.
-AROUND = frozenset("ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment "
-                   "comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation "
-                   "newsletter notice notices notification overlay pager pagination popup promo promotion recommended "
-                   "related replies respond share sharing sidebar signup social sponsor sponsored subscribe subscription "
-                   "toolbar widget widgets complementary contentinfo search alert".split())
+#: Parts of class and id names, and roles, that mark what surrounds an article, unless most of the text is there.
+AROUND = frozenset("ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs "
+                   "consent cookie cookies footer gdpr login masthead menu modal nav navbar navigation "
+                   "newsletter notification overlay pager pagination popup promo promotion recommended "
+                   "share sharing sidebar signup social sponsor sponsored subscribe subscription "
+                   "toolbar complementary contentinfo search".split())
+#: Those of what readers add, which can be longer than the article; only an element with the page's h1 is more than that.
+REPLIES = frozenset("comment comments disqus replies respond".split())
+#: Those that parts of an article have as well. They are left out where they stand beside it, and in it if they are links.
+EITHER = frozenset("alert notice notices related widget widgets".split())
 HEADER = frozenset(["header"])
 CONTAINERS = frozenset("html body div section article main td center".split())
 #: A container must hold this part of the text around it to be preferred to its parent.
@@ -51,14 +55,16 @@ class Page(HTMLParser):
 
     ``parent``, ``path``, ``tag``, ``size`` and ``last`` describe elements, which
     are numbered in page order. ``size`` is the text below an element, less
-    what is in links, and ``last`` the last element within it.
+    what is in links, and ``last`` the last element within it. Names of
+    elements are judged when the whole page is known.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.path, self.tag, self.size, self.hidden, self.holder = [-1], [""], [""], [0], [False], [-1]
+        self.names: dict[int, set[str]] = {}
         self.open = [0]
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, str, int]] = []
         self.titles: list[int] = []
         self.pieces: list[str] = []
         self.linked = 0
@@ -66,22 +72,48 @@ class Page(HTMLParser):
         self.close()
         self.end_block()
         self.last = list(range(len(self.tag)))
+        for own in range(len(self.tag) - 1, 0, -1):
+            self.last[self.parent[own]] = max(self.last[self.parent[own]], self.last[own])
+        self.beside: set[int] = set()
+        if self.names:
+            self.judge_names()
+        for own, _, counted in self.blocks:
+            self.size[own] += counted if own not in self.beside else 0
         self.inner: dict[int, list[int]] = {}
         for own in range(len(self.tag) - 1, 0, -1):
-            up = self.parent[own]
-            self.size[up] += self.size[own]
-            self.last[up] = max(self.last[up], self.last[own])
+            self.size[self.parent[own]] += self.size[own]
             if self.tag[own] in CONTAINERS and self.size[own]:
                 self.inner.setdefault(self.holder[own], []).append(own)
 
+    def below(self, named: list[int]) -> set[int]:
+        return {i for own in named for i in range(own, self.last[own] + 1)}
+
+    def judge_names(self) -> None:
+        """Drop the blocks of elements that surround the article by their names, and note in ``beside`` those that may."""
+        heads = [t for t in self.titles if self.tag[t] == "h1"]
+        self.drop(self.below([i for i, names in self.names.items()
+                              if names & REPLIES and not any(self.within(h, i) for h in heads)]))
+        half = sum(counted for _, _, counted in self.blocks) / 2
+        marked = [i for i, tag in enumerate(self.tag) if tag in ("article", "main") and not self.hidden[i]]
+        small = [i for i, names in self.names.items() if names & (AROUND | HEADER)
+                 and not any(self.within(m, i) for m in marked)
+                 and (marked or sum(counted for own, _, counted in self.blocks if self.within(own, i)) <= half)]
+        self.drop(self.below(small))
+        either = self.below([i for i, names in self.names.items() if names & EITHER])
+        self.blocks = [b for b in self.blocks if b[2] or b[0] not in either]
+        if 2 * sum(b[2] for b in self.blocks if b[0] in either) < sum(b[2] for b in self.blocks):
+            self.beside = either
+
+    def drop(self, elements: set[int]) -> None:
+        self.blocks = [b for b in self.blocks if b[0] not in elements]
+        self.titles = [t for t in self.titles if t not in elements]
+
     def end_block(self) -> None:
         text, own = " ".join("".join(self.pieces).split()), self.block_owner if self.pieces else 0
         if text:
-            self.blocks.append((own, text))
-            counted = max(0, len(text) - 2 * self.linked)
+            self.blocks.append((own, text, max(0, len(text) - 2 * self.linked)))
             if self.tag[own] in ("h1", "h2"):
                 self.titles.append(own)
-            self.size[own] += counted
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,9 +132,11 @@ class Page(HTMLParser):
         names = set(re.split(r"[\W_]+", " ".join([*classes, values.get("id", "").lower(), values.get("role", "").lower()])))
         up = self.open[-1]
         inside = "article" in self.path[up] or "main" in self.path[up]
-        around = (tag in NEVER_TEXT or (not inside and (tag == "header" or names & HEADER)) or "hidden" in values
-                  or re.search(r"display:\s*none", values.get("style", ""))
-                  or (names & AROUND and tag not in ("html", "body", "article", "main")))
+        around = (tag in NEVER_TEXT or (not inside and tag == "header") or "hidden" in values
+                  or re.search(r"display:\s*none", values.get("style", "")))
+        telling = names & (AROUND | REPLIES | EITHER if inside else AROUND | REPLIES | EITHER | HEADER)
+        if telling and tag not in ("html", "body", "article", "main"):
+            self.names[len(self.tag)] = telling
         step = ".".join([tag, *(re.sub(r"\d+", "#", c) for c in classes)])
         self.open.append(len(self.tag))
         self.parent.append(up)
@@ -169,7 +203,7 @@ class Page(HTMLParser):
             if sum(self.size[i] for i in matching) >= MOST * self.size[own] > 0:
                 chosen = matching
                 break
-        return " ".join(text for holder, text in self.blocks if any(self.within(holder, i) for i in chosen))
+        return " ".join(text for holder, text, _ in self.blocks if any(self.within(holder, i) for i in chosen))
 
 
 def _host(url: Column) -> Column:

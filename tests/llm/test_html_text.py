@@ -54,6 +54,23 @@ LEAD = "The lead says in a sentence what happened."
 BODY = "The body then tells the whole story in many more words, with all that was said, seen and written about it that day. " * 2
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "content-with-sidebar", "elementor-widget-container", "with-header", "has-comments"])
+def test_a_wrapper_named_after_what_it_holds_keeps_its_article(name):
+    page = html_text.Page(f"<body><div class='{name}'><h1>Title</h1><p>{LEAD}<p>{BODY}</div><div class=sidebar>Our other offers</div>")
+    assert page.text([]) == f"Title {LEAD} {BODY.strip()}"
+
+
+def test_notices_within_an_article_stay_and_link_lists_go():
+    page = html_text.Page(f"<article><p>{BODY}<div class='notice'>Mind the step.</div><div class=related><a href=/>More on this</a></div>"
+                          "<div class=comments>I liked it.</div></article><div class=alert>We have moved.</div>")
+    assert page.text([]) == f"{BODY}Mind the step."
+
+
+def test_long_comments_and_advertisements_do_not_replace_a_short_article():
+    page = html_text.Page(f"<body><article><p>{LEAD}</article><div class=ad>{BODY}</div><div class=comments>{BODY}</div>")
+    assert page.text([]) == LEAD
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<body class=x><div>"])
 def test_a_head_ends_without_its_end_tag(start):
     page = html_text.Page(f"<html><head><meta charset=utf-8><title>t</title><script>1</script>{start}<p>{LEAD}")
