@@ -9,6 +9,7 @@ page on which none of them fits keeps its own choice.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,6 +45,10 @@ HEADER = frozenset(["header"])
 CONTAINERS = frozenset("html body div section article main td center".split())
 #: A container must hold this part of the text around it to be preferred to its parent.
 MOST = 0.7
+#: A text with fewer words and characters is a label, which may stand beside an article without being part of it.
+LABEL_WORDS, LABEL_CHARACTERS = 4, 25
+#: A text that stands beside so many different articles of a host belongs to none of them.
+REPEATS = 3
 #: Paths with a smaller part of a host's votes do not win.
 LEAST_VOTES = 0.1
 #: Hosts whose paths are broadcast at most, so that pages need not be shuffled.
@@ -181,26 +186,49 @@ class Page(HTMLParser):
     def within(self, own: int, outer: int) -> bool:
         return outer <= own <= self.last[outer]
 
-    def main_container(self) -> int:
-        """The innermost container that still has most of the text and the titles next to it."""
-        at = 0
+    def left_out(self, outer: int, chosen: list[int]) -> set[int]:
+        """Digests of the texts in ``outer`` that choosing these elements would lose, without labels and links."""
+        return {zlib.crc32(text.encode("utf-8", "replace")) for own, text, counted in self.blocks
+                if counted and own not in self.beside and self.within(own, outer)
+                and (len(text) >= LABEL_CHARACTERS or len(text.split()) >= LABEL_WORDS)
+                and not any(self.within(own, i) for i in chosen)}
+
+    def descent(self) -> list[tuple[int, set[int]]]:
+        """Containers from the page inwards that still have most of the text and the titles next to it.
+
+        Each comes with what the step to it leaves out. An article or main
+        element says itself that nothing around it belongs to it.
+        """
+        at, steps = 0, [(0, set())]
+        marked = [i for i, tag in enumerate(self.tag) if tag in ("article", "main")]
         while self.tag[at] != "article":
             best = max(self.inner.get(at, []), key=lambda i: self.size[i], default=0)
             if not best or self.size[best] < MOST * self.size[at]:
                 break
             if any(self.within(t, at) and not self.within(t, best) for t in self.titles):
                 break
+            told = any(self.within(i, best) and self.size[i] >= MOST * self.size[best] for i in marked)
+            steps.append((best, set() if told else self.left_out(at, [best])))
             at = best
+        return steps
+
+    def main_container(self, repeated: frozenset[int] = frozenset()) -> int:
+        """The innermost container that loses no text but what is ``repeated`` on other pages."""
+        at = 0
+        for inner, lost in self.descent():
+            if not lost <= repeated:
+                break
+            at = inner
         return at
 
-    def text(self, winning: list[str]) -> str:
-        """The blocks in the containers of the first winning path that has most of what the page's own choice has."""
-        own = self.main_container()
+    def text(self, winning: list[str], repeated: frozenset[int] = frozenset()) -> str:
+        """The blocks in the containers of the first winning path that has what the page's own choice has."""
+        own = self.main_container(repeated)
         chosen = [own]
         for path in winning:
             matching = [i for i, p in enumerate(self.path)
                         if p == path and self.tag[i] in CONTAINERS and self.path[self.parent[i]] != path]
-            if sum(self.size[i] for i in matching) >= MOST * self.size[own] > 0:
+            if sum(self.size[i] for i in matching) >= MOST * self.size[own] > 0 and self.left_out(own, matching) <= repeated:
                 chosen = matching
                 break
         return " ".join(text for holder, text, _ in self.blocks if any(self.within(holder, i) for i in chosen))
@@ -211,20 +239,43 @@ def _host(url: Column) -> Column:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """For pages with ``host`` and ``html``: per host, the ``paths`` that most pages choose, most votes first."""
+    """For pages with ``host`` and ``html``: per host, the ``paths`` that most pages choose, most votes first.
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(host.as_py(), page.path[at]) for host, html in zip(batch.column(0), batch.column(1))
-                     for page in [Page(html.as_py() or "")] if page.size[at := page.main_container()]]
-            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()),
-                                              pa.array([p for _, p in found], pa.string())], names=["host", "path"])
+    ``repeated`` has the digests of texts that stand beside several articles of the host.
+    """
 
-    votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").groupBy("host", "path").count()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, articles, steps = [], [], []
+            for host, html in zip(batch.column(0), batch.column(1)):
+                page = Page(html.as_py() or "")
+                if page.size[0]:
+                    descent = page.descent()
+                    inmost = " ".join(text for own, text, _ in page.blocks if page.within(own, descent[-1][0]))
+                    hosts.append(host.as_py())
+                    articles.append(zlib.crc32(inmost.encode("utf-8", "replace")))
+                    steps.append([{"path": page.path[i], "lost": sorted(lost)} for i, lost in descent])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(articles, pa.int64()),
+                 pa.array(steps, pa.list_(pa.struct([("path", pa.string()), ("lost", pa.list_(pa.int64()))])))],
+                names=["host", "article", "steps"])
+
+    found = staged(pages.select("host", "html").mapInArrow(
+        read, "host string, article long, steps array<struct<path: string, lost: array<long>>>"), "page-containers")
+    lost = found.select("host", "article", F.explode(F.flatten("steps.lost")).alias("text")).distinct()
+    repeated = (lost.groupBy("host", "text").count().where(F.col("count") >= REPEATS)
+                .groupBy("host").agg(F.collect_list("text").alias("repeated")))
+    repeated = broadcast_if_small(staged(repeated, "host-repeats"), rows=BROADCAST_HOSTS)
+    none = F.array().cast("array<long>")
+    stops = F.array_position(F.transform("steps", lambda s: F.size(F.array_except(
+        s["lost"], F.coalesce("repeated", none))) == 0), F.lit(False))
+    path = F.element_at("steps.path", F.when(stops > 0, stops - 1).otherwise(-1).cast("int"))
+    votes = found.join(repeated, "host", "left").select("host", path.alias("path")).groupBy("host", "path").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("host"))
     ranked = votes.withColumn("share", share).where(F.col("share") >= LEAST_VOTES)
-    return ranked.groupBy("host").agg(F.transform(
+    paths = ranked.groupBy("host").agg(F.transform(
         F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path"))), lambda v: v["path"]).alias("paths"))
+    return paths.join(repeated, "host", "left").select("host", "paths", F.coalesce("repeated", none).alias("repeated"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
@@ -241,8 +292,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(page.as_py() or "").text(paths.as_py() or []) for page, paths in zip(batch.column(2), batch.column(3))]
+            texts = [Page(page.as_py() or "").text(paths.as_py() or [], frozenset(repeated.as_py() or []))
+                     for page, paths, repeated in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=schema.names)
 
     paths = broadcast_if_small(staged(winning_paths(hosted), "host-paths"), rows=BROADCAST_HOSTS)
-    return hosted.join(paths, "host", "left").select(key, url, "html", "paths").mapInArrow(extract, schema)
+    return hosted.join(paths, "host", "left").select(key, url, "html", "paths", "repeated").mapInArrow(extract, schema)

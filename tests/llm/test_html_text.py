@@ -77,5 +77,15 @@ def test_a_head_ends_without_its_end_tag(start):
     assert page.text([]) == LEAD
 
 
+def test_a_lead_beside_the_body_text_stays_and_what_all_pages_repeat_goes(spark):
+    page = "<div class=all><div class=lead>%s</div><div class=about>We print this on every page.</div><div class=body>%s</div></div>"
+    rows = [(i, "http://lead.example", page % (f"Lead {i}. {LEAD}", f"{i} {BODY * 2}"), "", "") for i in range(5)]
+    plain = "<div class=all><div class=about>We print this on every page.</div><div class=body>%s</div></div>"
+    rows += [(i, "http://plain.example", plain % f"{i} {BODY}", "", "") for i in range(10, 15)]
+    found = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(f"Lead {i}. {LEAD}" in found[i] and BODY.strip() in found[i] for i in range(5))
+    assert all(found[i] == f"{i} {BODY.strip()}" for i in range(10, 15))
+
+
 def test_no_pages_give_no_rows(spark):
     assert html_text.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
