@@ -1,11 +1,15 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A document's terms are its distinct words and, for longer words, their first
-letters, which inflected forms share. Each term hashes to a number. Those
-that labelled documents tie most clearly to toxicity become features. The
+letters, which inflected forms share. Each term hashes to a number. The
 machine gives each feature a weight and a short vector; the product of two
 vectors adds to the score when both terms occur, so that a pair can be toxic
 where neither word is.
+
+Features are found in rounds. The first takes the terms that labels tie most
+clearly to toxicity. Every later one compares all terms with what the machine
+still gets wrong, where rare insults and the words of toxic pairs stand out,
+and ends the search when no term explains any of it.
 """
 
 from __future__ import annotations
@@ -28,8 +32,14 @@ from loanwise.llm.staging import staged
 TRAINING_ROWS = 200_000
 TERM_SPACE = 1 << 20
 STEMS = (4, 5)
-#: Features at most, and how many standard errors apart a term's rates in both classes must be.
-FEATURES, CLEAR = 512, 5.0
+#: Features that a round adds at most; what it leaves is looked at again in the next.
+ROUND_FEATURES = 512
+#: How many standard errors a term's part in the machine's errors must be from what chance gives it.
+CLEAR = 5.0
+#: And how many documents that the machine gets quite wrong it must exceed that by, once there is a machine.
+DOCUMENTS = 4
+#: Patterns of terms that the fit holds as numbers at a time.
+FITTED_ROWS = 4096
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 #: Texts whose terms a task holds at a time.
@@ -69,9 +79,9 @@ def fit_machine(terms: list[int], patterns: list[tuple[list[int], int, int]], fa
     that class's share.
     """
     at = {term: i for i, term in enumerate(terms)}
-    x = np.zeros((len(patterns), len(terms)), np.float32)
+    x = np.zeros((len(patterns), len(terms)), bool)
     for row, (found, _, _) in enumerate(patterns):
-        x[row, [at[t] for t in found]] = 1
+        x[row, [at[t] for t in found]] = True
     y = np.array([label for _, label, _ in patterns], np.float32)
     n = np.array([count for _, _, count in patterns], np.float32)
     rng = np.random.default_rng(0)
@@ -85,11 +95,17 @@ def fit_machine(terms: list[int], patterns: list[tuple[list[int], int, int]], fa
     first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]
     for step in range(1, steps + 1):
         bias, weight, vectors = state
-        sums = x @ vectors
-        margin = bias + x @ weight + 0.5 * ((sums ** 2).sum(1) - x @ (vectors ** 2).sum(1))
-        error = share * (1 / (1 + np.exp(-margin)) - y)
-        gradients = [error.sum(keepdims=True), x.T @ error + decay * weight,
-                     x.T @ (error[:, None] * sums) - (x.T @ error)[:, None] * vectors + decay * vectors]
+        gradients = [np.zeros(1, np.float32), decay * weight, decay * vectors]
+        for start in range(0, len(x), FITTED_ROWS):
+            part = slice(start, start + FITTED_ROWS)
+            rows = x[part].astype(np.float32)
+            sums = rows @ vectors
+            margin = bias + rows @ weight + 0.5 * ((sums ** 2).sum(1) - rows @ (vectors ** 2).sum(1))
+            error = share[part] * (1 / (1 + np.exp(-margin)) - y[part])
+            own = rows.T @ error
+            gradients[0] += error.sum()
+            gradients[1] += own
+            gradients[2] += rows.T @ (error[:, None] * sums) - own[:, None] * vectors
         for i, g in enumerate(gradients):
             first[i] = 0.9 * first[i] + 0.1 * g
             second[i] = 0.999 * second[i] + 0.001 * g * g
@@ -102,8 +118,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     """Learn from the labelled documents.
 
     Rows with a null key or label are left out. At most ``TRAINING_ROWS``
-    labels take part, so they can be broadcast; features and patterns of
-    terms are counted over all of those.
+    labels take part, so they can be broadcast; every round counts all terms
+    of all of those.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
         F.col(key).alias("_key"), F.col(label).cast("int").alias("label"))
@@ -120,17 +136,47 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     rows = staged(texts.select("label", "text").mapInPandas(terms, "label int, terms array<int>"), "toxicity-terms")
     size = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    toxic, clean = max(1, size.get(1, 0)), max(1, size.get(0, 0))
-    rates = (rows.select("label", F.explode("terms").alias("term")).groupBy("term")
-             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
-    pooled = (F.col("toxic") + F.col("clean")) / (toxic + clean)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
-    apart = F.abs(F.col("toxic") / toxic - F.col("clean") / clean) / F.greatest(error, F.lit(1e-9))
-    chosen = [r["term"] for r in rates.withColumn("apart", apart).where(F.col("apart") >= CLEAR)
-              .orderBy(F.desc("apart"), "term").limit(FEATURES).collect()]
-    features = F.array(*(F.lit(t) for t in chosen)).cast("array<int>")
-    patterns = rows.groupBy("label", F.array_intersect("terms", features).alias("terms")).count().collect()
-    return fit_machine(chosen, sorted((list(r["terms"]), r["label"], r["count"]) for r in patterns))
+    share = {1: 1 / max(1, size.get(1, 0)), 0: -1 / max(1, size.get(0, 0))}
+    documents_in_all = max(1, sum(size.values()))
+    errors = [(share[label], count) for label, count in size.items()]
+    chosen: list[int] = []
+    machine = None
+    while True:
+        total = sum(e * n for e, n in errors)
+        spread = sum(e * e * n for e, n in errors) ** 0.5
+        least = DOCUMENTS * max((abs(e) for e, _ in errors), default=0.0) if machine else 0.0
+        rate = F.col("documents") / documents_in_all
+        apart = ((F.abs(F.col("error") - rate * total) - least)
+                 / F.greatest(F.sqrt(rate * (1 - rate)) * spread, F.lit(1e-12)))
+        clear = _errors_by_term(rows, machine, share, chosen).withColumn("apart", apart).where(F.col("apart") >= CLEAR)
+        new = [r["term"] for r in clear.orderBy(F.desc("apart"), "term").limit(ROUND_FEATURES).collect()]
+        if machine and not new:
+            return machine
+        chosen += new
+        features = F.array(*(F.lit(t) for t in chosen)).cast("array<int>")
+        found = rows.groupBy("label", F.array_intersect("terms", features).alias("terms")).count().collect()
+        patterns = sorted((list(r["terms"]), r["label"], r["count"]) for r in found)
+        machine = fit_machine(chosen, patterns)
+        errors = [(share[label] * abs(label - machine.score(set(terms))), count) for terms, label, count in patterns]
+
+
+def _errors_by_term(rows: DataFrame, machine: FactorizationMachine | None, share: dict[int, float],
+                    known: list[int]) -> DataFrame:
+    """Per term that is no feature yet: its ``documents`` and the sum of their ``error``, positive for toxic ones."""
+    known = np.array(known, np.int64)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        documents, error = np.zeros(TERM_SPACE, np.int64), np.zeros(TERM_SPACE)
+        for batch in batches:
+            for label, terms in zip(batch["label"], batch["terms"]):
+                documents[terms] += 1
+                error[terms] += share[label] * (abs(label - machine.score(set(terms.tolist()))) if machine else 1)
+        documents[known] = 0
+        term = np.flatnonzero(documents)
+        yield pd.DataFrame({"term": term.astype(np.int32), "documents": documents[term], "error": error[term]})
+
+    counted = rows.mapInPandas(count, "term int, documents long, error double")
+    return counted.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("error").alias("error"))
 
 
 def score_toxicity(documents: DataFrame, machine: FactorizationMachine, text: str = "text",

@@ -46,6 +46,17 @@ def test_a_pair_can_be_toxic_where_neither_word_is():
     assert max(machine.score(set()), machine.score({1}), machine.score({2, 77})) < 0.3
 
 
+def test_training_finds_a_toxic_pair_of_harmless_words(spark):
+    rng = random.Random(5)
+    plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(26) for j in range(26)]
+    extra = ["zork"] * 280 + ["left right"] * 20 + ["left"] * 100 + ["right"] * 100 + [""] * 2100
+    rows = [(i, " ".join([*rng.choices(plain, k=30), words]), None) for i, words in enumerate(extra)]
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(len(extra))], "doc_id long, toxic int")
+    machine = toxicity.train(spark.createDataFrame(rows, SCHEMA), labels)
+    scores = {text: machine.score(toxicity.term_ids(text)) for text in ("left right", "left", "right", "zork", "")}
+    assert {text for text, score in scores.items() if score >= toxicity.TOXIC} == {"left right", "zork"}
+
+
 def test_one_class_only_gives_that_class():
     assert toxicity.fit_machine([], [([], 0, 5)]).score({3}) < 0.01
 
