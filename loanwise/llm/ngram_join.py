@@ -46,10 +46,10 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, BATCH_TEXTS)
 
 
-def _screen(documents: DataFrame, spare: float) -> DataFrame:
+def _screen(documents: DataFrame, percent: int) -> DataFrame:
     """Per key: the size ``n`` of its set and whether it may have a partner (``is_open``).
 
-    ``spare`` is the part of a set that a partner may lack. Shingles that
+    A partner may lack what ``percent`` hundredths of a set leave. Shingles that
     repeat within a batch of rows are counted there and leave it once.
     """
     limit = np.uint64(int(SCREENED * 2.0 ** 64))
@@ -66,7 +66,7 @@ def _screen(documents: DataFrame, spare: float) -> DataFrame:
             row = np.repeat(np.arange(len(size)), taken)
             shingle, which, count = np.unique(np.concatenate(sampled), return_inverse=True, return_counts=True)
             again = count[which] > 1
-            needed = taken - np.floor(size * spare).astype(int) - np.bincount(row[again], minlength=len(size))
+            needed = taken - size * (100 - percent) // 100 - np.bincount(row[again], minlength=len(size))
             once, repeated = np.flatnonzero(~again), shingle[count > 1]
             spread = np.arange(len(size), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size.sum())
             n_once, n_repeated = len(once), len(repeated)
@@ -184,7 +184,7 @@ def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_i
     """
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     keyed = texts.where("id is not null")
-    screened = staged(_screen(keyed, 1 - percent / 100), "join-screen")
+    screened = staged(_screen(keyed, percent), "join-screen")
     ids = broadcast_if_small(screened.where("is_open").select("id"))
     whole = staged(_sets(keyed.join(ids, "id", "left_semi")).where("n > 0")
                    .withColumn("set", F.sha2("shingles", 256)), "join-sets")

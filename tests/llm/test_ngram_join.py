@@ -56,6 +56,16 @@ def test_components_are_those_of_all_pairs(spark):
     assert found == brute_force(texts)
 
 
+def test_partners_may_lack_exactly_what_the_threshold_allows(spark):
+    texts = {}
+    for i in range(0, 60, 2):
+        words = [f"w{i}x{j}" for j in range(9)]
+        texts |= {i: " ".join(words), i + 1: " ".join(words[:-1])}
+    df = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(df, percent=80).collect()}
+    assert found == brute_force(texts, percent=80)
+
+
 def test_rows_without_a_key_and_repeated_keys(spark):
     rng = random.Random(3)
     one, two = (" ".join(rng.choices("abcdefghijklmnop", k=50)) for _ in range(2))
