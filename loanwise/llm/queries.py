@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.llm import html_text, mixing, neighbours, ngram_join, packing, pii, sharding, tokens, top_k, toxicity, warc
+from loanwise.llm import html_text, lexical_search, mixing, neighbours, ngram_join, packing, pii, sharding, tokens, top_k, toxicity, warc
 from loanwise.session import new_workspace
 
 
@@ -106,3 +106,8 @@ def search_vectors_by_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for every twentieth one, found by a neighbour graph."""
     vectors = _table(spark, base_dir, "embeddings")
     return neighbours.approximate_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, word by word."""
+    return lexical_search.ranked_search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k=10)
