@@ -21,7 +21,10 @@ from loanwise.operators import feed
 from loanwise.operators import features as fe
 from loanwise.operators import model as mo
 from loanwise.operators import validation as va
+from loanwise.operators.drift import feature_drift as drift_of
+from loanwise.operators.hindsight import dataset_at_scoring as history_of_scores
 from loanwise.plans import backtest, export, scoring, status, training
+from loanwise.plans.loading import LoanBook
 from loanwise.session import new_workspace
 from loanwise.sources.bundle import BundleRegistry, load_bundle
 from loanwise.sources.store import ScoreStore
@@ -208,6 +211,20 @@ def calibrate_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return bands.calibrate_bands(_backtest_rows(spark, base_dir), backtest.GROUP)
 
 
+def dataset_at_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored scores with the repayment history known at the time, for backtests without hindsight."""
+    t = _tables(spark, base_dir)
+    return history_of_scores(t.customers(), t.loan(), t.repayments(), t.model_score())
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model feature of the pending loans has moved from the loans already scored."""
+    t = _tables(spark, base_dir)
+    valid, _ = va.validate(_engineered(t), with_target=False)
+    scored = t.model_score().select("loan_id").distinct().withColumn("scored", F.lit(True))
+    return drift_of(valid.join(scored, "loan_id", "left"), F.coalesce("scored", F.lit(False)))
+
+
 # -- model -----------------------------------------------------------------------
 
 def _valid_rows(t: LendingTables) -> DataFrame:
@@ -382,6 +399,14 @@ def conform_loan_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.conform_loan_feed(_tables(spark, base_dir).loan_feed())
 
 
+def load_loan_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loan table after the whole feed is loaded."""
+    t = _tables(spark, base_dir)
+    book = LoanBook(spark, new_workspace(spark, "loan-book"), t.loan())
+    book.load(t.loan_feed())
+    return book.loans()
+
+
 def duplicate_loan_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.duplicate_loan_ids(feed.conform_loan_feed(_tables(spark, base_dir).loan_feed()))
 

@@ -22,8 +22,8 @@ CONFORMED_SCHEMA = (
     "colletral_type string")
 
 
-def conform_messages(feed: DataFrame) -> DataFrame:
-    """Type each message (no deduplication)."""
+def typed_messages(feed: DataFrame) -> DataFrame:
+    """Type each message (no deduplication); a status that was not sent stays NULL."""
     return feed.select(
         "message_id", "sent_at", "received_at",
         text_to_integer(F.col("loan_id"), "bigint").alias("loan_id"),
@@ -33,8 +33,7 @@ def conform_messages(feed: DataFrame) -> DataFrame:
         text_to_decimal(F.col("intrest_rate"), 5, 2).alias("intrest_rate"),
         text_to_integer(F.col("loan_terms_month"), "int").alias("loan_terms_month"),
         text_to_iso_date(F.col("disdursment_date")).alias("disdursment_date"),
-        F.coalesce(F.col("loan_status"), F.lit(DEFAULT_LOAN_STATUS)).alias("loan_status"),
-        "loan_type", "colletral_type")
+        "loan_status", "loan_type", "colletral_type")
 
 
 def conform_loan_feed(feed: DataFrame) -> DataFrame:
@@ -42,7 +41,8 @@ def conform_loan_feed(feed: DataFrame) -> DataFrame:
 
     Rows that share a message_id are exact copies (a replayed delivery), so
     dropping repeated whole rows leaves one row per message."""
-    return conform_messages(feed.distinct())
+    return typed_messages(feed.distinct()).withColumn(
+        "loan_status", F.coalesce("loan_status", F.lit(DEFAULT_LOAN_STATUS)))
 
 
 def duplicate_loan_ids(conformed: DataFrame) -> DataFrame:

@@ -42,3 +42,24 @@ SELECT loan_id, CAST(count(*) AS BIGINT) AS messages, min(received_at) AS first_
        max(received_at) AS last_received_at
 FROM ({CONFORM_LOAN_FEED_SQL}) GROUP BY loan_id HAVING count(*) >= 2
 """
+
+#: The loan table after the feed is loaded: full records from the newest message, the status from the newest that sent one.
+LOAD_LOAN_FEED_SQL = f"""
+WITH version AS (
+    SELECT c.* EXCLUDE (loan_status), r.loan_status,
+           row(coalesce(c.sent_at, c.received_at), c.received_at, c.message_id) AS version
+    FROM ({CONFORM_LOAN_FEED_SQL}) c JOIN (SELECT DISTINCT message_id, loan_status FROM loan_feed) r USING (message_id)
+    WHERE loan_id IS NOT NULL),
+newest AS (
+    SELECT * FROM version QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY version DESC) = 1),
+status AS (
+    SELECT loan_id, loan_status FROM version WHERE loan_status IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY version DESC) = 1)
+SELECT n.loan_id, n.loan_name, n.customer_id, n.loan_amount, n.intrest_rate, n.loan_terms_month, n.disdursment_date,
+       CASE WHEN s.loan_id IS NOT NULL THEN s.loan_status WHEN l.loan_id IS NOT NULL THEN l.loan_status ELSE 'Active' END AS loan_status,
+       n.loan_type, n.colletral_type
+FROM newest n LEFT JOIN status s USING (loan_id) LEFT JOIN loan l USING (loan_id)
+UNION ALL
+SELECT loan_id, loan_name, customer_id, loan_amount, intrest_rate, loan_terms_month, disdursment_date, loan_status, loan_type, colletral_type
+FROM loan WHERE loan_id NOT IN (SELECT loan_id FROM newest)
+"""

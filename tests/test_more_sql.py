@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 
 from loanwise import jobs
-from loanwise.operators import feed_sql, model_sql
+from loanwise.operators import drift_sql, feed_sql, model_sql
 from loanwise.plans import status_sql
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
 CASES = [
     ("conform_loan_feed", feed_sql.CONFORM_LOAN_FEED_SQL),
+    ("load_loan_feed", feed_sql.LOAD_LOAN_FEED_SQL),
+    ("dataset_at_scoring", drift_sql.DATASET_AT_SCORING_SQL),
+    ("feature_drift", drift_sql.FEATURE_DRIFT_SQL),
     ("duplicate_loan_ids", feed_sql.DUPLICATE_LOAN_IDS_SQL),
     ("stranded_rejections", status_sql.STRANDED_REJECTIONS_SQL),
     ("scoring_backlog", status_sql.SCORING_BACKLOG_SQL),
