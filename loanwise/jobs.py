@@ -23,7 +23,7 @@ from loanwise.operators import model as mo
 from loanwise.operators import validation as va
 from loanwise.operators.drift import feature_drift as drift_of
 from loanwise.operators.hindsight import dataset_at_scoring as history_of_scores
-from loanwise.plans import backtest, export, scoring, status, training
+from loanwise.plans import backtest, comparison, export, scoring, status, training
 from loanwise.plans.loading import LoanBook
 from loanwise.session import new_workspace
 from loanwise.sources.bundle import BundleRegistry, load_bundle
@@ -31,6 +31,7 @@ from loanwise.sources.store import ScoreStore
 from loanwise.sources.tables import LendingTables
 from loanwise.streaming import ingest
 from loanwise.streaming import scoring as feed_scoring
+from loanwise.streaming.service import ScoringService
 
 AS_OF = fe.DEFAULT_AS_OF
 
@@ -272,6 +273,11 @@ def out_of_fold_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.out_of_fold_predict(valid, mo.stratified_folds(valid, k), k)
 
 
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The logistic model and boosted trees on the same held-out rows, with the one to train marked."""
+    return comparison.compare_models(_valid_rows(_tables(spark, base_dir)))
+
+
 def predict_default(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     model = mo.fit_default_model(_valid_rows(t).persist())
@@ -432,6 +438,17 @@ def score_loan_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return ctx.stream_scores()
 
 
+def run_scoring_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the loan table and the whole feed with one service, and report what became of each loan."""
+    t = _tables(spark, base_dir)
+    workspace = new_workspace(spark, "scoring-service")
+    training.train_default_model(spark, _model_dataset(t), workspace, as_of=AS_OF)
+    store = ScoreStore(spark, f"{workspace}/store", t.model_score(), t.model_score_rejections())
+    service = ScoringService(spark, t, store, BundleRegistry(spark, workspace), f"{workspace}/service", as_of=AS_OF)
+    service.run_to_end(_feed_path(base_dir), f"{workspace}/checkpoint", now=NOW)
+    return service.outcomes()
+
+
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return feed_scoring.feed_quarantine(t.loan_feed(), t.customers(), t.repayments(),

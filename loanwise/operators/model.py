@@ -15,6 +15,7 @@ them on its own training rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -238,14 +239,15 @@ def model_terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "term_kind string, feature string, level string, coefficient double")
 
 
-def fit_models(frames: list[DataFrame], parallelism: int | None = None) -> list[PipelineModel]:
+def fit_models(frames: list[DataFrame], parallelism: int | None = None,
+               fit: Callable[[DataFrame], PipelineModel] = fit_default_model) -> list[PipelineModel]:
     """Fit one model per training frame.
 
     The fits are independent Spark jobs, submitted from a small thread pool
     the way Spark ML's CrossValidator does, so their stages share the cluster.
     """
     with ThreadPoolExecutor(max_workers=parallelism or len(frames)) as pool:
-        return list(pool.map(fit_default_model, frames))
+        return list(pool.map(fit, frames))
 
 
 def with_fold_column(train: DataFrame, folds: DataFrame, key: str = "loan_id") -> DataFrame:

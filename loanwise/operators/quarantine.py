@@ -18,6 +18,7 @@ from loanwise.operators.validation import REASONS
 SCORING_STAGE = "scoring_validation"
 SCORE_ONCE = "score_loan_once"
 SCORE_STREAM = "score_loan_daemon"
+SCORING_SERVICE = "scoring_service"
 
 QUARANTINE_COLUMNS = ("loan_id", "customer_id", "rejection_stage", "rejection_reasons",
                       "source_script", "snapshot_payload", "created_at", "updated_at")
@@ -74,6 +75,13 @@ def upsert_rejections(old: DataFrame, records: DataFrame, now: dt.datetime) -> D
         F.when(has_new, ts).otherwise(F.col("o.updated_at")).alias("updated_at"))
 
 
+def changed_records(old: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that the quarantine does not hold yet just as they are."""
+    content = F.xxhash64(*RECORD_COLUMNS[1:]).alias("content")
+    return records.withColumn("content", content).join(
+        old.select("loan_id", content), ["loan_id", "content"], "left_anti").drop("content")
+
+
 def clear_scored(quarantine: DataFrame, scored_loan_ids: DataFrame) -> DataFrame:
     """Drop quarantine rows whose loan has a score."""
     return quarantine.join(scored_loan_ids.select("loan_id").distinct(), "loan_id", "left_anti")

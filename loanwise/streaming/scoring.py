@@ -11,9 +11,8 @@ The batch's messages are recorded as processed only after its scores and
 quarantine are written. A replayed batch therefore redoes the same work, and
 skipping scored loans keeps it from scoring anything twice.
 
-``start_polling`` offers the polling mode: a rate source drives a cycle at a
-fixed interval that retries quarantined feed loans (their data may have been
-repaired) and scores pending table loans, even when no message arrives.
+:mod:`loanwise.streaming.service` also scores the loan table and retries
+quarantined loans while no message arrives.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from loanwise.operators.dataset import enrich_loans, repayments_of
 from loanwise.operators.feed import CONFORMED_SCHEMA, conform_loan_feed, earliest_version, latest_version
 from loanwise.operators.features import engineered_features
 from loanwise.operators.validation import REASONS, with_reasons
-from loanwise.plans.scoring import score_frame, score_pending_once
+from loanwise.plans.scoring import score_frame
 from loanwise.sources.bundle import BundleRegistry
 from loanwise.sources.store import ScoreStore
 from loanwise.sources.tables import LendingTables
@@ -86,7 +85,7 @@ def enrich_versions(versions: DataFrame, customers: DataFrame, repayments: DataF
     return enrich_loans(loans, customers, repayments_of(repayments, versions))
 
 
-def _flag_versions(versions: DataFrame, ctx_tables: LendingTables, as_of: dt.date) -> DataFrame:
+def flag_versions(versions: DataFrame, ctx_tables: LendingTables, as_of: dt.date) -> DataFrame:
     """Enrich, engineer and validate versions (rules R02-R21), and mark each
     row with whether its loan has any valid version. A window over loan_id
     marks that in one pass; no self-join of the flagged plan is needed."""
@@ -102,7 +101,7 @@ def process_versions(ctx: FeedScoring, versions: DataFrame, now: dt.datetime) ->
     scores = ctx.store.scores()
     keyed = versions.filter(F.col("loan_id").isNotNull()).join(
         scores.select("loan_id").distinct(), "loan_id", "left_anti")
-    flagged = _flag_versions(keyed, ctx.tables, ctx.as_of or now.date()).persist(
+    flagged = flag_versions(keyed, ctx.tables, ctx.as_of or now.date()).persist(
         StorageLevel.MEMORY_AND_DISK)
     chosen = earliest_version(flagged.filter("__valid").drop(REASONS, "__valid", "__any_valid"))
     chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
@@ -120,9 +119,10 @@ def process_versions(ctx: FeedScoring, versions: DataFrame, now: dt.datetime) ->
     never_valid = never_valid.withColumn(REASONS, F.array_join(REASONS, "; "))
     records = qu.rejection_records(never_valid, qu.SCORE_STREAM).persist()
     n_quarantined = records.count()
-    if n_quarantined or n_scored:
-        ctx.store.publish_quarantine(qu.refresh_quarantine(
-            ctx.store.quarantine(), records, ctx.store.scores(), now))
+    # A batch that stopped after its scores left scored loans in quarantine; its replay clears them.
+    held, scored_loans = ctx.store.quarantine(), ctx.store.scores()
+    if n_quarantined or n_scored or not held.join(scored_loans, "loan_id", "left_semi").isEmpty():
+        ctx.store.publish_quarantine(qu.refresh_quarantine(held, records, scored_loans, now))
     records.unpersist()
     flagged.unpersist()
     chosen.unpersist()
@@ -163,22 +163,6 @@ def retry_quarantined(ctx: FeedScoring, now: dt.datetime | None = None) -> tuple
     return process_versions(ctx, versions, now or dt.datetime.now())
 
 
-def start_polling(ctx: FeedScoring, checkpoint: str, interval: str = "10 seconds") -> StreamingQuery:
-    """Polling mode: every ``interval`` retry quarantined feed loans and run
-    one scoring cycle over the pending table loans."""
-    ctx.prepare()
-
-    def tick(_df: DataFrame, _id: int) -> None:
-        now = dt.datetime.now()
-        retry_quarantined(ctx, now)
-        score_pending_once(ctx.spark, ctx.tables, ctx.store, ctx.registry, now,
-                           source_script=qu.SCORE_STREAM, as_of=ctx.as_of)
-
-    return (ctx.spark.readStream.format("rate").option("rowsPerSecond", "1").load()
-            .writeStream.foreachBatch(tick).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
-
-
 def feed_quarantine(feed: DataFrame, customers: DataFrame, repayments: DataFrame,
                     scores_at_start: DataFrame, as_of: dt.date) -> DataFrame:
     """The quarantine a complete run of feed scoring leaves, model-free: per
@@ -187,7 +171,7 @@ def feed_quarantine(feed: DataFrame, customers: DataFrame, repayments: DataFrame
     versions = conform_loan_feed(feed).filter(F.col("loan_id").isNotNull()).join(
         scores_at_start.select("loan_id").distinct(), "loan_id", "left_anti")
     tables = _Borrowers(customers, repayments)
-    flagged = _flag_versions(versions, tables, as_of)
+    flagged = flag_versions(versions, tables, as_of)
     return latest_version(flagged.filter(~F.col("__any_valid"))).select(
         "loan_id", "customer_id", F.lit(qu.SCORING_STAGE).alias("rejection_stage"),
         F.array_join(REASONS, "; ").alias("rejection_reasons"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanwise.operators.feed import conform_loan_feed
 from loanwise.sources.bundle import BundleRegistry
-from loanwise.sources.store import ScoreStore
+from loanwise.sources.store import QUARANTINE_SCHEMA, ScoreStore
 from loanwise.sources.tables import LendingTables
 from loanwise.streaming import ingest
 from loanwise.streaming import scoring as feed_scoring
@@ -163,24 +163,6 @@ def test_polling_retries_quarantined_feed_loans(spark, sf0001, scratch):
     assert [r["message_id"] for r in ctx(after).stream_scores().collect()] == ["00000000000000a1"]
 
 
-def test_polling_mode_scores_pending_loans(spark, sf0001, scratch):
-    base = fixtures.write_tables(spark, f"{scratch}/t", fixtures.loan_rows(10.0))
-    bundles = f"{scratch}/bundles"
-    fixtures.publish_bundle(spark, bundles, sf0001)
-    store = ScoreStore(spark, f"{scratch}/store")
-    ctx = feed_scoring.FeedScoring(spark, LendingTables.from_dir(spark, base), store,
-                                   BundleRegistry(spark, bundles), f"{scratch}/stream", as_of=AS_OF)
-    query = feed_scoring.start_polling(ctx, f"{scratch}/ck", interval="2 seconds")
-    try:
-        for _ in range(60):
-            if store.scores().count() == 3:
-                break
-            query.awaitTermination(5)
-    finally:
-        query.stop()
-    assert sorted(r["loan_id"] for r in store.scores().collect()) == [1, 2, 3]
-
-
 def test_a_batch_stopped_between_its_writes_scores_each_loan_once(spark, sf0001, scratch, monkeypatch):
     # A made-up feed message: loan 50 of a valid borrower.
     sent = dt.datetime(2025, 6, 1)
@@ -196,6 +178,9 @@ def test_a_batch_stopped_between_its_writes_scores_each_loan_once(spark, sf0001,
     def stop(*_args, **_kwargs):
         raise InterruptedError
 
+    # The loan waits in quarantine, as after an earlier invalid message.
+    at = dt.datetime(2025, 1, 1)
+    store.publish_quarantine(spark.createDataFrame([(50, 11, "s", "r", "x", None, at, at)], QUARANTINE_SCHEMA))
     for step in ("append_scores", "publish_quarantine"):
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
             patched.setattr(store, step, stop)
@@ -203,3 +188,4 @@ def test_a_batch_stopped_between_its_writes_scores_each_loan_once(spark, sf0001,
     feed_scoring.score_feed_batch(ctx, feed, dt.datetime(2026, 1, 1))
     assert [r["loan_id"] for r in store.scores().collect()] == [50]
     assert [(r["loan_id"], r["message_id"]) for r in ctx.stream_scores().collect()] == [(50, "00000000000000b2")]
+    assert store.quarantine().count() == 0
