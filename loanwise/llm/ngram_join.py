@@ -151,23 +151,28 @@ def _cross_pairs(units: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups in different components that share a prefix shingle and could be similar enough.
 
     Of the components that meet at a shingle, the largest is only paired with
-    the others, never within itself.
+    the others, never within itself. Two groups often share many shingles of
+    their prefixes; they are paired at the first one alone.
     """
     entries = units.select("unit", "component", "n", F.posexplode("prefix").alias("at", "shingle"), "alone")
-    entries = entries.withColumn("rest", F.col("n") - F.col("alone") - F.col("at"))
     counts = entries.groupBy("shingle", "component").agg(F.count("*").alias("count"))
     largest = counts.groupBy("shingle").agg(
         F.count("*").alias("meeting"), F.max(F.struct("count", "component")).alias("most"))
     mixed = largest.where("meeting > 1").select("shingle", F.col("most.component").alias("main"))
-    entries = entries.join(mixed, "shingle").select("shingle", "unit", "component", "n", "rest", "main")
+    met = entries.join(mixed, "shingle").groupBy("unit", "component", "n").agg(F.array_sort(F.collect_list(F.struct(
+        "at", "shingle", "main", (F.col("n") - F.col("alone") - F.col("at")).alias("rest")))).alias("met"))
+    entries = met.select("unit", "component", "n", F.transform("met", lambda m: F.xxhash64(m["shingle"])).alias("hashes"),
+                         F.posexplode("met").alias("place", "here")).select(
+        "unit", "component", "n", "here.shingle", "here.main", "here.rest", F.slice("hashes", F.lit(1), F.col("place")).alias("earlier"))
     x, y = entries.where("component != main").alias("x"), entries.alias("y")
     total = F.col("x.n") + F.col("y.n")
     close = ((F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
              & (F.least("x.rest", "y.rest") * (100 + percent) >= total * percent))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
+    first = ~F.arrays_overlap("x.earlier", "y.earlier")
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & once & close)
-            .select(F.col("x.unit").alias("unit"), F.col("y.unit").alias("other")).distinct())
+                   & once & close & first)
+            .select(F.col("x.unit").alias("unit"), F.col("y.unit").alias("other")))
 
 
 def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -76,7 +76,7 @@ def fit_boosted_trees(train: DataFrame) -> BoostedTrees:
     columns = [_NUMBER + name for name in NUMERIC_FEATURES + CATEGORICAL_FEATURES]
     numbers = with_numbers(train, rates, overall_rate).select(*columns, F.col(LABEL).cast("double").alias("__label")).repartition(
         max(1, -(-rows // ROWS_PER_FIT_TASK)))
-    trees = GBTClassifier(featuresCol=FEATURES, labelCol="__label", predictionCol="__prediction", probabilityCol=PROBABILITY,
-                          rawPredictionCol="__raw", maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=SEED)
+    trees = GBTClassifier(featuresCol=FEATURES, labelCol="__label", predictionCol="__prediction", maxIter=TREES, maxDepth=DEPTH,
+                          stepSize=STEP, seed=SEED).setProbabilityCol(PROBABILITY).setRawPredictionCol("__raw")
     return BoostedTrees(rates, overall_rate, Pipeline(stages=[
         VectorAssembler(inputCols=columns, outputCol=FEATURES), trees]).fit(numbers))
