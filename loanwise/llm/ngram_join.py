@@ -192,11 +192,14 @@ def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_i
     screened = staged(_screen(keyed, percent), "join-screen")
     ids = broadcast_if_small(screened.where("is_open").select("id"))
     whole = staged(_sets(keyed.join(ids, "id", "left_semi")).where("n > 0")
-                   .withColumn("set", F.sha2("shingles", 256)), "join-sets")
-    owners = whole.groupBy("set").agg(F.min("id").alias("owner"))
-    members = staged(whole.select("id", "set").join(owners, "set").select("id", "owner").distinct(), "join-members")
-    sets = staged(whole.join(owners, "set").where("id = owner").dropDuplicates(["set"])
-                  .select("id", "n", "shingles"), "join-distinct")
+                   .withColumn("set", F.sha2("shingles", 256)).withColumn("row", F.monotonically_increasing_id()), "join-sets")
+    # Of equal sets one row is the owner. Neither the sets nor the copies of one text are shuffled for this.
+    owners = staged(whole.groupBy("set").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("rows"))
+                    .select("set", F.col("first.id").alias("owner"), "first.row", "rows"), "join-owners")
+    copied = broadcast_if_small(owners.where("rows > 1").select("set", "owner"))
+    members = staged(whole.select("id", "set").join(copied, "set", "left").select("id", F.coalesce("owner", "id").alias("owner"))
+                     .distinct(), "join-members")
+    sets = staged(whole.join(broadcast_if_small(owners.select("row")), "row", "left_semi").select("id", "n", "shingles"), "join-distinct")
 
     near = staged(_prefixes(sets, percent), "join-prefixes")
     meeting = F.array_union(F.slice("prefix", 1, RAREST), F.slice(F.reverse("prefix"), 1, COMMONEST))
