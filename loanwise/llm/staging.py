@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.session import new_workspace
 
 #: Some 30 MB in memory; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Texts go to Python workers in batches of so many bytes; Spark's own limit is eight times this.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this context, jobs hold fewer texts at a time on both sides of the Python boundary."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -19,7 +35,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_workspace(spark, purpose)
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
