@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,7 +131,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     Shingles come in order of how many sets have them. Those of one set alone
     come first and take up places, but need no comparison.
     """
-    words = sets.select("id", "n", F.explode(_numbers("shingles", "n")).alias("shingle"))
+    words = _shingles(sets)
     frequent = words.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     shared = words.join(frequent, "shingle").groupBy("id", "n").agg(
         F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
@@ -142,9 +142,17 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             .where(F.size("prefix") > 0))
 
 
-def _numbers(binary: str, n: str) -> Column:
-    """The 64-bit numbers in a binary column, as text keys that keep them apart."""
-    return F.transform(F.sequence(F.lit(0), F.col(n) - 1), lambda i: F.substring(F.col(binary), i * 8 + 1, F.lit(8)))
+def _shingles(sets: DataFrame) -> DataFrame:
+    """``id``, ``n`` and ``shingle`` for every shingle of every set."""
+    schema = StructType([sets.schema["id"], sets.schema["n"]]).add("shingle", "long")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pa.array(np.repeat(np.arange(batch.num_rows), batch.column(1).to_numpy()))
+            shingles = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(shingles)], names=schema.names)
+
+    return sets.select("id", "n", "shingles").mapInArrow(spread, schema)
 
 
 def _cross_pairs(units: DataFrame, percent: int) -> DataFrame:
@@ -161,9 +169,9 @@ def _cross_pairs(units: DataFrame, percent: int) -> DataFrame:
     mixed = largest.where("meeting > 1").select("shingle", F.col("most.component").alias("main"))
     met = entries.join(mixed, "shingle").groupBy("unit", "component", "n").agg(F.array_sort(F.collect_list(F.struct(
         "at", "shingle", "main", (F.col("n") - F.col("alone") - F.col("at")).alias("rest")))).alias("met"))
-    entries = met.select("unit", "component", "n", F.transform("met", lambda m: F.xxhash64(m["shingle"])).alias("hashes"),
+    entries = met.select("unit", "component", "n", F.col("met.shingle").alias("shingles"),
                          F.posexplode("met").alias("place", "here")).select(
-        "unit", "component", "n", "here.shingle", "here.main", "here.rest", F.slice("hashes", F.lit(1), F.col("place")).alias("earlier"))
+        "unit", "component", "n", "here.shingle", "here.main", "here.rest", F.slice("shingles", F.lit(1), F.col("place")).alias("earlier"))
     x, y = entries.where("component != main").alias("x"), entries.alias("y")
     total = F.col("x.n") + F.col("y.n")
     close = ((F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
