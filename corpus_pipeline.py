@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanwise.llm import mixing, ngram_join, packing, pii, tokens, toxicity
-from loanwise.llm.staging import broadcast_if_small, staged
+from loanwise.llm.staging import BATCH_BYTES, BATCH_SETTING, broadcast_if_small, staged
+
+
+def _take_small_batches(spark: SparkSession) -> None:
+    """Let Python workers hold fewer texts at a time from now on, also while the caller writes the result."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose toxicity reaches the threshold."""
+    _take_small_batches(spark)
     machine = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = toxicity.score_toxicity(docs, machine, name="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.TOXIC).select(*docs.columns)
@@ -41,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 2048."""
+    _take_small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = tokens.token_pieces(docs, tokenizer, length=2048)
     return packing.pack_pieces(pieces.drop("tokens"), capacity=2048)
