@@ -6,7 +6,7 @@ import array
 import functools
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words are in lower case, so one that looks special here need not be so in its text.
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
@@ -46,15 +48,15 @@ class WordEncoder:
         return [array.array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _ids_of_letters(self, words: list[bytes]) -> Iterator[bytes]:
-        """The ids of words of ASCII letters, read from one text: each word ends with a token that ends words."""
+    def _ids_of_letters(self, words: list[bytes]) -> Iterable[bytes]:
+        """The ids of words of letters, read from one text: each word ends with a token that ends words."""
         [encoded] = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        data, start = ids.tobytes(), 0
-        for end in (ends * ID_BYTES).tolist():
-            yield data[start:end]
-            start = end
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
+        if len(ends) != len(words):  # the tokenizer's letters are others than Python's
+            return self._ids([w.decode() for w in words])
+        data = ids.tobytes()
+        return [data[start:end] for start, end in itertools.pairwise([0, *ends.tolist()])]
 
     def _learn(self, words: set[bytes]) -> None:
         """Make sure that ``known`` has all these words; what was not used for a generation is forgotten."""
@@ -66,18 +68,27 @@ class WordEncoder:
         missing -= again
         marked = {w for w in missing if w[-1:] in self.marks and w[:-1].decode().isalpha()}
         plain = list((missing - marked) | {w[:-1] for w in marked if w[:-1] not in self.known})
-        words_of_letters = [w for w in plain if w.isalpha()]
+        letters = {w for w in plain if w.isalpha() or (not w.isascii() and w.decode().lower().isalpha())}
+        words_of_letters = list(letters)
         self.known.update(zip(words_of_letters, self._ids_of_letters(words_of_letters)))
-        plain = [w for w in plain if not w.isalpha()]
+        plain = [w for w in plain if w not in letters]
         self.known.update(zip(plain, self._ids([w.decode() for w in plain])))
         self.known.update((w, self.known[w[:-1]] + self.marks[w[-1:]]) for w in marked)
 
+    def _ids_of_whole(self, text: str) -> bytes:
+        """The ids of a text that holds special tokens, each of which has an id of its own."""
+        self.tokenizer.encode_special_tokens = False
+        [ids] = self._ids([text])
+        self.tokenizer.encode_special_tokens = True
+        return ids
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").encode().lower().split() for t in texts]
+        whole = {i: self._ids_of_whole(t) for i, t in enumerate(texts) if t and any(token in t for token in self.special)}
+        split = [[] if i in whole else (t or "").encode().lower().split() for i, t in enumerate(texts)]
         self._learn(set(itertools.chain.from_iterable(split)))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        for i, words in enumerate(split):
+            yield whole[i] if i in whole else b"".join(map(self.known.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=1)

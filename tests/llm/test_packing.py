@@ -9,7 +9,8 @@ import pytest
 from loanwise.llm import packing, tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXTS = [None, "", "  \n", "Hello, hello WORLD's end\x1cx ", "é ́a 𝄞 <|endoftext|> ﬁ İ ΑΣ", "word " * 3000, "x" * 5000, "one two"]
+TEXTS = [None, "", "  \n", "Hello, hello WORLD's end\x1cx ", "é ́a 𝄞 <|endoftext|> ﬁ İ ΑΣ", "word " * 3000, "x" * 5000, "one two",
+         "a<|endoftext|>b", "<|ENDOFTEXT|>", "ñandú. Éa, é́ 한국어 ᄒ", "x ªº ʰ ⅷ ١٢", "ᡠ ढᳯᕉ", "été É"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +23,6 @@ def test_pieces_hold_the_ids_of_whole_texts(pieces):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     found = defaultdict(dict)
     for r in pieces.collect():
         found[r["doc_id"]][r["piece"]] = r
