@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd lab
 REPEATING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table select".split())
-NEVER_TEXT = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg "
+NEVER_TEXT = frozenset("head script style noscript template nav footer aside button select textarea iframe svg "
                        "object canvas dialog menu".split())
 #: What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
@@ -55,6 +57,10 @@ LEAST_VOTES = 0.1
 BROADCAST_HOSTS = 100_000
 
 
+def is_label(text: str) -> bool:
+    return len(text) < LABEL_CHARACTERS and len(text.split()) < LABEL_WORDS
+
+
 class Page(HTMLParser):
     """The text blocks of a page, each with the element that holds it; scripts, menus and the like are left out.
 
@@ -68,6 +74,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.path, self.tag, self.size, self.hidden, self.holder = [-1], [""], [""], [0], [False], [-1]
         self.names: dict[int, set[str]] = {}
+        self.in_article = [False]
+        self.unseen: list[int] = []
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.titles: list[int] = []
@@ -79,31 +87,65 @@ class Page(HTMLParser):
         self.last = list(range(len(self.tag)))
         for own in range(len(self.tag) - 1, 0, -1):
             self.last[self.parent[own]] = max(self.last[self.parent[own]], self.last[own])
+        self.titles.sort()
         self.beside: set[int] = set()
+        if self.unseen:
+            self.judge_unseen()
         if self.names:
             self.judge_names()
-        for own, _, counted in self.blocks:
-            self.size[own] += counted if own not in self.beside else 0
+        self.telling: dict[int, list[int]] = {}
+        for own, text, counted in self.blocks:
+            if own not in self.beside:
+                self.size[own] += counted
+                if counted and not is_label(text):
+                    self.telling.setdefault(own, []).append(zlib.crc32(text.encode("utf-8", "replace")))
         self.inner: dict[int, list[int]] = {}
         for own in range(len(self.tag) - 1, 0, -1):
             self.size[self.parent[own]] += self.size[own]
             if self.tag[own] in CONTAINERS and self.size[own]:
                 self.inner.setdefault(self.holder[own], []).append(own)
 
-    def below(self, named: list[int]) -> set[int]:
-        return {i for own in named for i in range(own, self.last[own] + 1)}
+    def below(self, elements: Iterable[int]) -> set[int]:
+        """These elements and all within them."""
+        found, end = set(), -1
+        for own in sorted(elements):
+            if own > end:
+                end = self.last[own]
+                found.update(range(own, end + 1))
+        return found
+
+    def count(self, ordered: list[int], outer: int) -> int:
+        """How many of these elements, which are in page order, are ``outer`` or within it."""
+        return bisect_left(ordered, self.last[outer] + 1) - bisect_left(ordered, outer)
+
+    def marked(self) -> list[int]:
+        return [i for i, tag in enumerate(self.tag) if tag in ("article", "main") and not self.hidden[i]]
+
+    def running_size(self, labels: bool = True) -> list[int]:
+        """The text in all elements before each one, and in the end that of the page."""
+        held = [0] * len(self.tag)
+        for own, text, counted in self.blocks:
+            held[own] += counted if labels or not is_label(text) else 0
+        return [0, *accumulate(held)]
+
+    def judge_unseen(self) -> None:
+        """Drop forms and what is not displayed, but for those around the page's text, as some sites have them."""
+        before, marked = self.running_size(labels=False), self.marked()
+        dropped = self.below([i for i in self.unseen
+                              if before[self.last[i] + 1] - before[i] < max(1, MOST * before[-1])
+                              or marked and not self.count(marked, i)])
+        self.drop(dropped)
+        for own in dropped:
+            self.hidden[own] = True
 
     def judge_names(self) -> None:
         """Drop the blocks of elements that surround the article by their names, and note in ``beside`` those that may."""
         heads = [t for t in self.titles if self.tag[t] == "h1"]
+        self.drop(self.below([i for i, names in self.names.items() if names & REPLIES and not self.count(heads, i)]))
+        before, marked = self.running_size(), self.marked()
         self.drop(self.below([i for i, names in self.names.items()
-                              if names & REPLIES and not any(self.within(h, i) for h in heads)]))
-        half = sum(counted for _, _, counted in self.blocks) / 2
-        marked = [i for i, tag in enumerate(self.tag) if tag in ("article", "main") and not self.hidden[i]]
-        small = [i for i, names in self.names.items() if names & (AROUND | HEADER)
-                 and not any(self.within(m, i) for m in marked)
-                 and (marked or sum(counted for own, _, counted in self.blocks if self.within(own, i)) <= half)]
-        self.drop(self.below(small))
+                              if names & (AROUND | HEADER) and not self.count(marked, i)
+                              and (marked or 2 * (before[self.last[i] + 1] - before[i]) <= before[-1])]))
         either = self.below([i for i, names in self.names.items() if names & EITHER])
         self.blocks = [b for b in self.blocks if b[2] or b[0] not in either]
         if 2 * sum(b[2] for b in self.blocks if b[0] in either) < sum(b[2] for b in self.blocks):
@@ -136,12 +178,16 @@ class Page(HTMLParser):
         classes = values.get("class", "").lower().split()
         names = set(re.split(r"[\W_]+", " ".join([*classes, values.get("id", "").lower(), values.get("role", "").lower()])))
         up = self.open[-1]
-        inside = "article" in self.path[up] or "main" in self.path[up]
-        around = (tag in NEVER_TEXT or (not inside and tag == "header") or "hidden" in values
-                  or re.search(r"display:\s*none", values.get("style", "")))
+        inside = self.in_article[up]
+        unseen = tag == "form" or "hidden" in values or re.search(r"display:\s*none", values.get("style", ""))
+        around = tag in NEVER_TEXT or (not inside and tag == "header") or (unseen and tag in INLINE)
+        if unseen and not around:
+            self.unseen.append(len(self.tag))
         telling = names & (AROUND | REPLIES | EITHER if inside else AROUND | REPLIES | EITHER | HEADER)
         if telling and tag not in ("html", "body", "article", "main"):
             self.names[len(self.tag)] = telling
+        self.in_article.append(inside or tag in ("article", "main")
+                               or tag not in ("html", "body") and "article" in names)
         step = ".".join([tag, *(re.sub(r"\d+", "#", c) for c in classes)])
         self.open.append(len(self.tag))
         self.parent.append(up)
@@ -183,15 +229,14 @@ class Page(HTMLParser):
             self.block_owner = own
         self.pieces.append(data)
 
-    def within(self, own: int, outer: int) -> bool:
-        return outer <= own <= self.last[outer]
-
     def left_out(self, outer: int, chosen: list[int]) -> set[int]:
         """Digests of the texts in ``outer`` that choosing these elements would lose, without labels and links."""
-        return {zlib.crc32(text.encode("utf-8", "replace")) for own, text, counted in self.blocks
-                if counted and own not in self.beside and self.within(own, outer)
-                and (len(text) >= LABEL_CHARACTERS or len(text.split()) >= LABEL_WORDS)
-                and not any(self.within(own, i) for i in chosen)}
+        lost, at, end = set(), outer, self.last[outer] + 1
+        for own in [*sorted(chosen), end]:
+            for i in range(at, min(own, end)):
+                lost.update(self.telling.get(i, ()))
+            at = max(at, self.last[own] + 1) if own < end else end
+        return lost
 
     def descent(self) -> list[tuple[int, set[int]]]:
         """Containers from the page inwards that still have most of the text and the titles next to it.
@@ -200,15 +245,16 @@ class Page(HTMLParser):
         element says itself that nothing around it belongs to it.
         """
         at, steps = 0, [(0, set())]
-        marked = [i for i, tag in enumerate(self.tag) if tag in ("article", "main")]
+        largest = [size if tag in ("article", "main") else 0 for tag, size in zip(self.tag, self.size)]
+        for own in range(len(self.tag) - 1, 0, -1):
+            largest[self.parent[own]] = max(largest[self.parent[own]], largest[own])
         while self.tag[at] != "article":
             best = max(self.inner.get(at, []), key=lambda i: self.size[i], default=0)
             if not best or self.size[best] < MOST * self.size[at]:
                 break
-            if any(self.within(t, at) and not self.within(t, best) for t in self.titles):
+            if self.count(self.titles, at) > self.count(self.titles, best):
                 break
-            told = any(self.within(i, best) and self.size[i] >= MOST * self.size[best] for i in marked)
-            steps.append((best, set() if told else self.left_out(at, [best])))
+            steps.append((best, set() if largest[best] >= MOST * self.size[best] else self.left_out(at, [best])))
             at = best
         return steps
 
@@ -231,7 +277,8 @@ class Page(HTMLParser):
             if sum(self.size[i] for i in matching) >= MOST * self.size[own] > 0 and self.left_out(own, matching) <= repeated:
                 chosen = matching
                 break
-        return " ".join(text for holder, text, _ in self.blocks if any(self.within(holder, i) for i in chosen))
+        inside = self.below(chosen)
+        return " ".join(text for holder, text, _ in self.blocks if holder in inside)
 
 
 def _host(url: Column) -> Column:
@@ -251,7 +298,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
                 page = Page(html.as_py() or "")
                 if page.size[0]:
                     descent = page.descent()
-                    inmost = " ".join(text for own, text, _ in page.blocks if page.within(own, descent[-1][0]))
+                    inmost = " ".join(text for own, text, _ in page.blocks if descent[-1][0] <= own <= page.last[descent[-1][0]])
                     hosts.append(host.as_py())
                     articles.append(zlib.crc32(inmost.encode("utf-8", "replace")))
                     steps.append([{"path": page.path[i], "lost": sorted(lost)} for i, lost in descent])

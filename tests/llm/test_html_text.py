@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from loanwise.llm import html_text
@@ -87,5 +89,38 @@ def test_a_lead_beside_the_body_text_stays_and_what_all_pages_repeat_goes(spark)
     assert all(found[i] == f"{i} {BODY.strip()}" for i in range(10, 15))
 
 
+@pytest.mark.parametrize("start", ["<body><form id=aspnet action=/>", "<body style='display: none'>", "<body hidden>",
+                                   "<body><div style='display:none'>"])
+def test_a_form_or_hidden_element_around_the_whole_page_keeps_its_article(start):
+    page = html_text.Page(f"{start}<div><h1>Title</h1><p>{LEAD}<p>{BODY}</div><div hidden>Not to be seen by any reader.</div>"
+                          "<form>Please enter your address here <input></form>")
+    assert page.text([]) == f"Title {LEAD} {BODY.strip()}"
+
+
+def test_a_form_or_hidden_text_beside_or_without_an_article_goes():
+    form = f"<form><label>Search</label>{BODY}</form>"
+    assert html_text.Page(f"<article><p>{LEAD}</article>{form}<div hidden>{BODY}</div>").text([]) == LEAD
+    assert html_text.Page("<nav>Home</nav><form><label>Search</label><input></form>").text([]) == ""
+    assert html_text.Page(f"<p>{LEAD} <span hidden>secret</span>").text([]) == LEAD
+
+
+@pytest.mark.parametrize("name", ["has-main-menu", "domain-x", "article-page"])
+def test_a_body_named_after_an_article_does_not_keep_the_header_of_the_site(name):
+    page = html_text.Page(f"<body class='{name}'><header><p>{LEAD}</header><div><h1>Title</h1><p>{BODY}</div>")
+    assert page.text([]) == f"Title {BODY.strip()}"
+
+
+@pytest.mark.parametrize("post", ["<div class='post'><h2>Post</h2><p>%s</div>", "<div class='widget ad share'><p>%s</div>",
+                                  "<article><p>%s</article>", "<div class='comment'><div class='related'>%s</div>"])
+def test_the_time_for_a_page_grows_with_its_length_only(post):
+    def seconds(posts: int) -> float:
+        html, start = "<body>" + (post % BODY) * posts, time.process_time()
+        page = html_text.Page(html)
+        page.text(["/body/div.post", "/body/article"])
+        return time.process_time() - start
+
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.05)
+
+
 def test_no_pages_give_no_rows(spark):
     assert html_text.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
