@@ -9,7 +9,8 @@ direction in which both totals stand still, and a step along it settles at
 least one of them. At most two documents of a block stay open. They meet
 those of other blocks in the next pass, until each source has a single block,
 whose last two documents are rounded. What that leaves of the difference in
-words, exchanges of a taken for an untaken document close.
+words, exchanges of a taken for an untaken document close, or a document more
+or less where no exchange comes as near.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from loanwise.llm.staging import broadcast_if_small, staged
 
 #: Documents that one task balances at a time; a larger source has more blocks.
 BLOCK_ROWS = 2048
+#: Equal rows that are numbered at a time.
+EQUAL_ROWS = 4096
 SETTLED = 1e-9
 EXCHANGES = 3
 
@@ -84,7 +87,7 @@ def settle(chance: list[float], size: list[float], seed: str, land: bool) -> lis
 
     With ``land``, the last documents are settled too: two keep the total of
     words between them, and the very last falls by its own probability. Up to
-    ``EXCHANGES`` pairs then swap places to bring the words back to the target.
+    ``EXCHANGES`` changes then bring the words back to the target.
     """
     rng = random.Random(seed)
     wanted = sum(c * s for c, s in zip(chance, size))
@@ -105,18 +108,31 @@ def settle(chance: list[float], size: list[float], seed: str, land: bool) -> lis
 
 
 def _exchange(taken: list[float], size: list[float], excess: float) -> bool:
-    """Swap the taken and the untaken document whose sizes differ most nearly by ``excess``, if that helps."""
-    best, pair = abs(excess), None
+    """Swap a taken and an untaken document, or drop or add one, whichever leaves least of ``excess``, if that helps."""
+    best, changed = abs(excess), ()
     free = sorted((size[i], i) for i, t in enumerate(taken) if t == 0)
     for i, t in enumerate(taken):
         if t == 1:
             at = bisect.bisect_left(free, (size[i] - excess,))
             for other, j in free[max(0, at - 1):at + 1]:
                 if abs(excess - size[i] + other) < best - SETTLED:
-                    best, pair = abs(excess - size[i] + other), (i, j)
-    if pair:
-        taken[pair[0]], taken[pair[1]] = 0.0, 1.0
-    return pair is not None
+                    best, changed = abs(excess - size[i] + other), (i, j)
+    for i, t in enumerate(taken):
+        left = abs(excess - size[i] if t == 1 else excess + size[i])
+        if left < best - SETTLED:
+            best, changed = left, (i,)
+    for i in changed:
+        taken[i] = 1 - taken[i]
+    return bool(changed)
+
+
+def _numbered(sized: DataFrame) -> DataFrame:
+    """Add ``order``, a hash that tells equal rows apart and is the same in every run."""
+    counted = sized.groupBy(*sized.columns).agg(F.count("*").alias("rows"))
+    some = counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("rows") - 1) / EQUAL_ROWS).cast("int"))))
+    here = F.least(F.lit(EQUAL_ROWS), F.col("rows") - F.col("part") * EQUAL_ROWS).cast("int")
+    return (some.withColumn("nth", F.explode(F.sequence(F.lit(1), here)))
+            .select(*sized.columns, F.xxhash64("key", "size", "part", "nth").alias("order")))
 
 
 def _balanced(rows: DataFrame, level: int) -> DataFrame:
@@ -156,10 +172,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...], share: float =
     targets = source_targets(sources.withColumn("weight", weight), share, most).drop("weight")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     known = F.col("source").eqNullSafe(F.col("named"))
-    rated = (sized.join(targets.withColumnRenamed("source", "named"), known)
+    rated = (_numbered(sized).join(targets.withColumnRenamed("source", "named"), known)
              .withColumn("certain", F.floor(rate + F.lit(SETTLED)).cast("int"))
              .withColumn("chance", F.greatest(rate - F.col("certain"), F.lit(0.0)))
-             .withColumn("order", F.xxhash64("key", "size"))
              .select("key", "size", "source_no", "source_size", "target", "certain", "chance", "order"))
     is_open = F.col("chance").between(SETTLED, 1 - SETTLED)
     done, left, level = [rated.where(~is_open)], rated.where(is_open), 0

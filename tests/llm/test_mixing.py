@@ -66,6 +66,30 @@ def test_a_block_keeps_its_totals_and_its_chances():
     assert often / 2000 == pytest.approx(0.25, abs=0.04)
 
 
+def test_small_sources_come_as_near_to_their_target_as_one_change_allows():
+    rng = random.Random(5)
+    for trial in range(200):
+        sizes = [float(rng.randint(1, 400)) for _ in range(10)]
+        chance = rng.choice([0.05, 0.3, 0.6, 0.95])
+        taken = mixing.settle([chance] * 10, sizes, str(trial), land=True)
+        excess = sum(t * s for t, s in zip(taken, sizes)) - chance * sum(sizes)
+        changes = [s if not t else -s for t, s in zip(taken, sizes)]
+        swaps = [a + b for a in changes if a > 0 for b in changes if b < 0]
+        # After the last of the allowed changes another could still help; most sources need fewer.
+        nearest = min(abs(excess + c) for c in changes + swaps)
+        assert abs(excess) <= nearest + 1e-6 or abs(excess) <= 0.05 * sum(sizes)
+
+
+def test_equal_rows_are_told_apart(spark):
+    rows = [(1, "a b c", "s", "x")] * 9000 + [(None, None, None, None)] * 3 + [(2, "a b", "s", "x")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    first, second = (sorted(map(tuple, mixing.mix_sources(d, (1,)).collect()), key=str) for d in (df, df.repartition(3)))
+    assert len(first) == 9004 and first == second
+    assert abs(sum(r[1] * r[4] for r in first) - 1.5 * 27_002) <= 3
+    sized = df.selectExpr("doc_id AS key", "source", "3L AS size")
+    assert mixing._numbered(sized).select("order").distinct().count() == 9004
+
+
 def test_the_mix_repeats_and_drops_rows(spark):
     df = spark.createDataFrame([(i, "a b c", "s", "y") for i in range(5)] + [(None, "d", "s", "y")], SCHEMA)
     mix = spark.createDataFrame([(0, 2), (1, 0), (2, 1), (None, 1)], "doc_id long, copies int")
