@@ -75,6 +75,10 @@ class WordEncoder:
         self.known.update(zip(plain, self._ids([w.decode() for w in plain])))
         self.known.update((w, self.known[w[:-1]] + self.marks[w[-1:]]) for w in marked)
 
+    def forget(self) -> None:
+        """Give back the memory of all words, as the Python worker goes on to other work."""
+        self.known, self.older = {}, {}
+
     def _ids_of_whole(self, text: str) -> bytes:
         """The ids of a text that holds special tokens, each of which has an id of its own."""
         self.tokenizer.encode_special_tokens = False
@@ -93,7 +97,7 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python worker, which later tasks use again."""
+    """The encoder of this Python worker, which later tasks use again, though not its words."""
     return WordEncoder(tokenizer_json)
 
 
@@ -115,6 +119,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary.value)
+        try:
+            yield from cut_batches(encoder, batches)
+        finally:
+            encoder.forget()
+
+    def cut_batches(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, rows, held = [], [], 0
             for at in range(0, batch.num_rows, 256):

@@ -34,6 +34,14 @@ def test_pieces_hold_the_ids_of_whole_texts(pieces):
     assert len(found) == len(TEXTS) + 1
 
 
+def test_forgotten_words_get_the_same_ids_again():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = tokens.WordEncoder(file.read())
+    first = list(encoder.encode(TEXTS))
+    encoder.forget()
+    assert not encoder.known and list(encoder.encode(TEXTS)) == first
+
+
 def test_sequences_hold_every_piece_once(spark, pieces):
     placed = packing.pack_pieces(pieces, capacity=100, group_pieces=20)
     whole = {r["sequence_id"]: r for r in packing.sequences(placed).collect()}
