@@ -97,18 +97,22 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python worker, which later tasks use again, though not its words."""
+    """The encoder of this Python worker, which later tasks use again."""
     return WordEncoder(tokenizer_json)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id: int = 0,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", remember: bool = True) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and cut it where it is longer than ``length``.
 
     Returns one row per piece: the key, ``piece`` from 0, ``start`` (ids of the
     document before it), ``length`` and ``tokens`` (little-endian unsigned
     32-bit ids). A null or empty text gives one piece that holds ``end_id``.
     Repeated rows each give pieces. Other columns are ignored.
+
+    With ``remember``, Python workers keep the words they know for later tasks.
+    This saves a fifth of the time, but holds some 70 MB in each worker, which
+    other steps of the same application may need.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -122,7 +126,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
         try:
             yield from cut_batches(encoder, batches)
         finally:
-            encoder.forget()
+            if not remember:
+                encoder.forget()
 
     def cut_batches(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
