@@ -2,7 +2,9 @@
 
 Regular expressions propose spans of each kind. A check confirms them: octets
 up to 255, the Luhn sum of card numbers, the mod-97 sum of bank accounts, the
-digit count of phone numbers. Words near a span then raise its score.
+digit count of phone numbers. Words near a span then raise its score, and spans
+that stay below ``LEAST_SCORE`` are dropped: a long run of letters and digits
+is an access token only where a word such as "token" or "secret" stands near it.
 
 The expressions use possessive quantifiers and start only where a run of
 characters starts, so that long runs without a match take linear time. They
@@ -34,6 +36,7 @@ class Kind:
 
 
 CONTEXT_BONUS = 0.15
+LEAST_SCORE = 0.5
 
 OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
@@ -70,6 +73,8 @@ KINDS = (
          lambda m: F.length(_digits(m)).between(8, 15), 0.7, r"phone|call|mobile|\btel|fax|contact"),
     Kind("iban", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
          _mod_97, 0.85, "iban|account|bank|transfer"),
+    Kind("token", "(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
+         lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"), 0.4, "token|secret|passw|credential|bearer|api.?key"),
 )
 
 
@@ -84,32 +89,44 @@ def _pieces(text: Column, kind: Kind) -> Column:
                     F.split(text, kind.pattern, -1).alias("gaps"))
 
 
+def _around(pieces: Column) -> Column:
+    """Each match with the stretches of text before and after it."""
+    matches, gaps = pieces["matches"], pieces["gaps"]
+    n = F.size(matches)
+    return F.arrays_zip(matches.alias("match"), F.slice(gaps, F.lit(1), n).alias("before"),
+                        F.slice(gaps, F.lit(2), n).alias("after"))
+
+
+def _has_context(x: Column, kind: Kind) -> Column:
+    near = F.concat_ws(" ", F.right(x["before"], F.lit(CONTEXT_BEFORE)), F.left(x["after"], F.lit(CONTEXT_AFTER)))
+    return F.lower(near).rlike(kind.context)
+
+
+def _counts(x: Column, kind: Kind) -> Column:
+    """Whether a match is confirmed and its score, with the bonus for context, reaches ``LEAST_SCORE``."""
+    confirmed = kind.confirmed(x["match"])
+    return confirmed if kind.score >= LEAST_SCORE else confirmed & _has_context(x, kind)
+
+
 def _spans_of(text: Column, kind: Kind) -> Column:
     empty = F.array().cast(f"array<{SPAN}>")
 
     def span(pieces: Column) -> Column:
-        matches, gaps = pieces["matches"], pieces["gaps"]
-        n = F.size(matches)
-        around = F.arrays_zip(matches.alias("match"), F.slice(gaps, F.lit(1), n).alias("before"),
-                              F.slice(gaps, F.lit(2), n).alias("after"))
-
         def step(state: Column, x: Column) -> Column:
-            match, before, after = x["match"], x["before"], x["after"]
-            start = state["at"] + F.length(before)
-            end = start + F.length(match)
-            near = F.lower(F.concat_ws(" ", F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER))))
-            score = F.when(near.rlike(kind.context), kind.score + CONTEXT_BONUS).otherwise(kind.score)
+            start = state["at"] + F.length(x["before"])
+            end = start + F.length(x["match"])
+            score = F.when(_has_context(x, kind), kind.score + CONTEXT_BONUS).otherwise(kind.score)
             own = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-            found = F.when(kind.confirmed(match), F.concat(state["found"], F.array(own))).otherwise(state["found"])
+            found = F.when(_counts(x, kind), F.concat(state["found"], F.array(own))).otherwise(state["found"])
             return F.struct(end.alias("at"), found.alias("found"))
 
-        return F.aggregate(around, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda s: s["found"])
+        return F.aggregate(_around(pieces), F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda s: s["found"])
 
     return F.when(text.rlike(kind.pattern), _bound(_pieces(text, kind), span)).otherwise(empty)
 
 
 def pii_spans(text: Column) -> Column:
-    """All confirmed spans, ordered by kind as in ``KINDS`` and then by start.
+    """All spans that count, ordered by kind as in ``KINDS`` and then by start.
 
     Offsets count code points and ``end`` is exclusive. Spans of one kind do
     not overlap; those of different kinds may. A null or empty text has none.
@@ -121,7 +138,7 @@ def pii_spans(text: Column) -> Column:
 def _mask(text: Column, kind: Kind) -> Column:
     def rejoined(pieces: Column) -> Column:
         label = F.lit(f"[{kind.name.upper()}]")
-        masks = F.transform(pieces["matches"], lambda m: F.when(kind.confirmed(m), label).otherwise(m))
+        masks = F.transform(_around(pieces), lambda x: F.when(_counts(x, kind), label).otherwise(x["match"]))
         return F.array_join(
             F.zip_with(pieces["gaps"], masks, lambda gap, mask: F.concat(gap, F.coalesce(mask, F.lit("")))), "")
 
@@ -129,7 +146,7 @@ def _mask(text: Column, kind: Kind) -> Column:
 
 
 def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows and columns, with each confirmed span in ``text`` replaced by its kind, as in ``[EMAIL]``.
+    """The same rows and columns, with each span in ``text`` that counts replaced by its kind, as in ``[EMAIL]``.
 
     Kinds are masked one after the other, so overlapping spans leave no part
     of either behind that still forms a match. A null text stays null.

@@ -7,7 +7,11 @@ where a pushed-down filter rules the record out or the schema has no
 ``payload`` column, and decoded only otherwise.
 
 Payloads are stored gzip-encoded within the record, so that headers stay
-plain text and records can be skipped without decoding anything.
+plain text and records can be skipped without decoding anything. Archives
+that are compressed as a whole or record by record (``.warc.gz``) can be read too.
+
+Spark keeps pushed-down filters with the loaded DataFrame, where a later query
+without a filter finds them again. So load the folder anew for each query.
 """
 
 from __future__ import annotations
@@ -62,6 +66,12 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def open_archive(system: fs.FileSystem, path: str) -> BinaryIO:
+    """A plain or gzip-compressed archive as a stream of its records."""
+    file = system.open_input_file(path)
+    return io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 1 << 20)
+
+
 def payload_digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -125,7 +135,7 @@ class WarcReader(DataSourceReader):
         if manifests:
             names = [n for m in manifests for n in json.loads(system.open_input_stream(m).read())]
             files = [f"{folder}/{n}" for n in names]
-        return [InputPartition(f) for f in sorted(files) if f.endswith(".warc")]
+        return [InputPartition(f) for f in sorted(files) if f.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if partition is None or partition.value is None:
@@ -134,7 +144,7 @@ class WarcReader(DataSourceReader):
         types = {"payload": pa.binary(), "payload_length": pa.int64()}
         schema = pa.schema([(c, types.get(c, pa.string())) for c in self.columns])
         rows, held = [], 0
-        with io.BufferedReader(system.open_input_file(partition.value), 1 << 20) as file:
+        with open_archive(system, partition.value) as file:
             while (headers := read_headers(file)) is not None:
                 length = int(headers["content-length"])
                 row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}

@@ -72,6 +72,16 @@ def test_context_words_raise_the_score(spark):
     assert score[1] > score[2]
 
 
+def test_access_tokens_need_a_context_word(spark):
+    made_up = "0123456789abcdef0123456789abcdef01234567"
+    texts = [f'token = "{made_up}"', f"commit {made_up}", "secret " + "a" * 50, f"{'x ' * 30}API-key: {made_up} {made_up}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in pii.find_pii(df).collect()}
+    assert spans == {0: [("token", 9, 49)], 1: [], 2: [], 3: [("token", 69, 109)]}
+    masked = {r["doc_id"]: r["text"] for r in pii.mask_pii(df).collect()}
+    assert masked[0] == 'token = "[TOKEN]"' and masked[1] == texts[1] and masked[2] == texts[2]
+
+
 def test_masking_leaves_other_text_and_columns_alone(spark):
     df = spark.createDataFrame([(i, t, None) for i, t in enumerate(TEXTS)], "doc_id long, text string, lang string")
     out = {r["doc_id"]: r["text"] for r in pii.mask_pii(df).collect()}

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -60,3 +61,20 @@ def test_no_pages_give_no_records(spark):
     path = new_workspace(spark, "warc-empty")
     warc.page_records(spark.createDataFrame([], SCHEMA), "2026-01-01T00:00:00Z").write.format("warc").mode("append").save(path)
     assert spark.read.format("warc").load(path).count() == 0
+
+
+def test_compressed_archives_are_read_whole(spark, tmp_path):
+    warc.register(spark)
+
+    def record(number, payload):
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + payload
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{number}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n"
+    payloads = [b"<p>one</p>", b"", b"x" * 3_000_000]
+    members = [info] + [record(i, p) for i, p in enumerate(payloads)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    found = spark.read.format("warc").load(str(tmp_path)).where("record_type = 'response'").collect()
+    assert {r["record_id"]: r["payload"] for r in found} == {f"<urn:{i}>": p for i, p in enumerate(payloads)}
+    assert spark.read.format("warc").load(str(tmp_path)).count() == 4
