@@ -14,16 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanwise.operators import audit, bands, metrics
+from loanwise.operators import audit, bands, book, metrics
 from loanwise.operators import quarantine as qu
 from loanwise.operators import dataset as ds
 from loanwise.operators import feed
 from loanwise.operators import features as fe
 from loanwise.operators import model as mo
 from loanwise.operators import validation as va
+from loanwise.operators.calibration import calibrate_scores as calibrated_scores
 from loanwise.operators.drift import feature_drift as drift_of
+from loanwise.operators.explanation import explain_predictions as explained
+from loanwise.operators.fairness import audit_fairness as fairness_of
 from loanwise.operators.hindsight import dataset_at_scoring as history_of_scores
-from loanwise.plans import backtest, comparison, export, scoring, status, training
+from loanwise.plans import backtest, comparison, export, hindcast, scoring, status, training
 from loanwise.plans.loading import LoanBook
 from loanwise.session import new_workspace
 from loanwise.sources.bundle import BundleRegistry, load_bundle
@@ -226,6 +229,44 @@ def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return drift_of(valid.join(scored, "loan_id", "left"), F.coalesce("scored", F.lit(False)))
 
 
+def calibrate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The default rate that each stored score stands for, per model version."""
+    t = _tables(spark, base_dir)
+    return calibrated_scores(t.model_score(), t.loan())
+
+
+def audit_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often stored scores flag borrowers by gender, marital status and age, and how often wrongly."""
+    t = _tables(spark, base_dir)
+    return fairness_of(t.model_score(), t.loan(), t.customers(), AS_OF)
+
+
+# -- the loan book ------------------------------------------------------------------
+
+def expected_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outstanding principal of active loans and what is likely to be lost of it, by type and risk band."""
+    t = _tables(spark, base_dir)
+    return book.expected_loss(t.loan(), t.repayments(), t.model_score())
+
+
+def repayment_lateness_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the share of late instalments develops with age, for the loans of each quarter."""
+    t = _tables(spark, base_dir)
+    return book.lateness_trend(t.repayments(), t.loan(), AS_OF)
+
+
+def portfolio_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Principal lent, repaid and outstanding, month by month and by loan type."""
+    t = _tables(spark, base_dir)
+    return book.portfolio_trend(t.loan(), t.repayments(), AS_OF)
+
+
+def reconcile_instalments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, surplus and misplaced instalments of every loan."""
+    t = _tables(spark, base_dir)
+    return book.reconcile_instalments(t.loan(), t.repayments(), AS_OF)
+
+
 # -- model -----------------------------------------------------------------------
 
 def _valid_rows(t: LendingTables) -> DataFrame:
@@ -284,6 +325,18 @@ def predict_default(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.predict(model, _pending_valid(t), ["loan_id", "customer_id"])
 
 
+def explain_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each feature does to the default probability of every pending loan."""
+    t = _tables(spark, base_dir)
+    train = _valid_rows(t).persist()
+    return explained(mo.fit_default_model(train), train, _pending_valid(t))
+
+
+def out_of_time_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How models fitted on earlier loans would have ranked the loans of each year."""
+    return hindcast.out_of_time_backtest(_valid_rows(_tables(spark, base_dir)))
+
+
 def _train(spark: SparkSession, base_dir: str) -> training.TrainingResult:
     t = _tables(spark, base_dir)
     return training.train_default_model(spark, _model_dataset(t), new_workspace(spark, "training"),
@@ -362,6 +415,18 @@ def score_pending_once(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.scores
 
 
+def rescore_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all scored loans with a newly trained model, and write how many move between risk bands."""
+    t = _tables(spark, base_dir)
+    workspace = new_workspace(spark, "rescoring")
+    trained = training.train_default_model(spark, _model_dataset(t), workspace, as_of=AS_OF)
+    rescored = hindcast.rescore_book(load_bundle(spark, trained.bundle_path), _model_dataset(t), t.model_score(), AS_OF)
+    rescored.write.parquet(f"{workspace}/rescored")
+    rescored = spark.read.parquet(f"{workspace}/rescored")
+    hindcast.band_migration(rescored).write.parquet(f"{workspace}/band_migration")
+    return rescored
+
+
 def scoring_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     dataset = _model_dataset(t)

@@ -51,6 +51,17 @@ _I = "__i_"
 _V = "__v_"
 FEATURES = "__features"
 PROBABILITY = "__probability"
+MARGIN = "__raw"
+
+
+def standardised(feature: str) -> str:
+    """The column in which the fitted pipeline keeps a standardised numeric feature."""
+    return _Z + feature
+
+
+def coded(feature: str) -> str:
+    """The column in which the fitted pipeline keeps a category's value with its prefix."""
+    return _C + feature
 
 
 class SingleClassError(ValueError):
@@ -210,7 +221,7 @@ def fit_default_model(train: DataFrame, max_iter: int = MAX_ITER,
                         + [_V + c for c in CATEGORICAL_FEATURES], outputCol=FEATURES),
         LogisticRegression(featuresCol=FEATURES, labelCol="__label", weightCol="__weight",
                            predictionCol="__prediction", probabilityCol=PROBABILITY,
-                           rawPredictionCol="__raw", family="binomial", fitIntercept=True,
+                           rawPredictionCol=MARGIN, family="binomial", fitIntercept=True,
                            standardization=False, elasticNetParam=0.0,
                            regParam=1.0 / (w0 * n0 + w1 * n1), maxIter=max_iter, tol=tol),
     ]
