@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanwise.operators import model as mo
@@ -12,10 +12,6 @@ from loanwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from loanwise.operators.ordering import join_small
 
 
-def _probability(margin: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-
 def explain_predictions(model: PipelineModel, train: DataFrame, loans: DataFrame) -> DataFrame:
     """One row per loan and model feature, for validated ``loans`` and the ``train`` rows that the model was fitted on.
 
@@ -45,5 +41,5 @@ def explain_predictions(model: PipelineModel, train: DataFrame, loans: DataFrame
     excess = F.coalesce("part", "coefficient", F.lit(0.0)) - F.coalesce("mean", F.lit(0.0))
     strongest = Window.partitionBy("loan_id").orderBy(F.desc("excess"), "feature")
     return known.withColumn("excess", excess).select(
-        "loan_id", "feature", _probability(F.col("margin")).alias("prob_default"),
-        _probability(F.col("margin") - F.col("excess")).alias("prob_if_average"), F.row_number().over(strongest).alias("position"))
+        "loan_id", "feature", mo.logistic(F.col("margin")).alias("prob_default"),
+        mo.logistic(F.col("margin") - F.col("excess")).alias("prob_if_average"), F.row_number().over(strongest).alias("position"))

@@ -23,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -228,10 +228,18 @@ def fit_default_model(train: DataFrame, max_iter: int = MAX_ITER,
     return Pipeline(stages=stages).fit(labelled)
 
 
+def logistic(margin: Column) -> Column:
+    """The probability for some log-odds, exact for very small ones too."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """Probability of default (unrounded) for each row, beside ``keep`` columns."""
     scored = model.transform(df)
-    return scored.select(*keep, vector_to_array(PROBABILITY)[1].alias("prob_default"))
+    # Spark's own value is 1 minus the other class's, which is 0 below about 1e-16.
+    is_logistic = hasattr(model.stages[-1], "coefficients")
+    p = logistic(vector_to_array(MARGIN)[1]) if is_logistic else vector_to_array(PROBABILITY)[1]
+    return scored.select(*keep, p.alias("prob_default"))
 
 
 def model_terms(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -55,6 +55,11 @@ def test_each_feature_is_replaced_by_its_mean(spark, valid, model):
     assert all(len(p) == 19 and all(a <= b * (1 + 1e-9) for a, b in zip(p, p[1:])) for p in by_loan.values())
 
 
+def test_very_small_probabilities_are_not_zero(spark):
+    p = spark.range(1).select(mo.logistic(F.lit(-50.0)).alias("p")).first()["p"]
+    assert p == pytest.approx(math.exp(-50), rel=1e-9)
+
+
 def test_each_year_is_judged_by_earlier_loans(spark, valid):
     recent = valid.withColumn("disdursment_date", F.when(F.year("disdursment_date") < 2022, F.lit("2021-05-05").cast("date"))
                               .when(F.year("disdursment_date") > 2022, F.lit("2023-05-05").cast("date")).otherwise(F.col("disdursment_date")))
