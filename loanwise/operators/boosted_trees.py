@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,11 @@ class BoostedTrees:
     overall_rate: float
     trees: PipelineModel
 
+    @property
+    def stages(self) -> list[Transformer]:
+        """The fitted stages, as a pipeline of any other kind of model has them."""
+        return self.trees.stages
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.trees.transform(with_numbers(rows, self.rates, self.overall_rate))
 
