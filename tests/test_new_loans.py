@@ -6,11 +6,14 @@ import datetime as dt
 import math
 import random
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from loanwise.operators.boosted_trees import fit_boosted_trees
 from loanwise.operators.drift import feature_drift
 from loanwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from loanwise.operators.hindsight import history_at_scoring
+from loanwise.operators.model import PROBABILITY, predict
 from loanwise.plans.comparison import compare_models
 from loanwise.plans.loading import LoanBook
 from loanwise.sources.tables import LOAN, LOAN_FEED
@@ -77,6 +80,16 @@ def test_drift_of_a_worked_example(spark):
     assert len(alone) == len(wanted) and all(r.psi is None and r.current_rows == 0 for r in alone)
 
 
+def test_trees_give_their_own_probability(spark):
+    loans = spark.range(100).select(
+        F.col("id").alias("loan_id"), (F.col("id") % 4 == 0).cast("int").alias("default_flag"),
+        *((F.col("id") % 4).cast("double").alias(n) for n in NUMERIC_FEATURES), *(F.lit("same").alias(n) for n in CATEGORICAL_FEATURES))
+    trees = fit_boosted_trees(loans)
+    found = {r.loan_id: r.prob_default for r in predict(trees, loans, ["loan_id"]).collect()}
+    own = trees.transform(loans).select("loan_id", vector_to_array(PROBABILITY)[1].alias("p")).collect()
+    assert found == {r.loan_id: r.p for r in own} and found[4] > 0.9 > 0.1 > found[5]
+
+
 def test_one_model_is_selected_on_equal_rows(spark):
     rng = random.Random(1)
     rows = [(i, int(rng.random() < (0.7 if i % 5 in (1, 2) else 0.05)), float(i % 5), "ab"[i % 2]) for i in range(600)]
