@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,20 +40,23 @@ ROUND_FEATURES = 512
 CLEAR = 5.0
 #: And how many documents that the machine gets quite wrong it must exceed that by, once there is a machine.
 DOCUMENTS = 4
-#: Patterns of terms that the fit holds as numbers at a time.
-FITTED_ROWS = 4096
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
+#: Words whose terms a task remembers.
+KNOWN_WORDS = 1 << 16
 #: Texts whose terms a task holds at a time.
 BATCH_TEXTS = 512
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def term_ids(text: str | None) -> set[int]:
+def word_terms(word: str) -> list[int]:
+    """The hashed terms of a lower-case word."""
+    return [zlib.crc32(term.encode()) % TERM_SPACE for term in (word, *(word[:n] + "*" for n in STEMS if len(word) > n))]
+
+
+def term_ids(text: str | None, terms_of: Callable[[str], list[int]] = word_terms) -> set[int]:
     """The hashed terms of a whole text; none for a null or empty one."""
-    words = set(WORD.findall((text or "").lower()))
-    stems = {w[:n] + "*" for n in STEMS for w in words if len(w) > n}
-    return {zlib.crc32(w.encode()) % TERM_SPACE for w in words | stems}
+    return set(chain.from_iterable(map(terms_of, set(WORD.findall((text or "").lower())))))
 
 
 @dataclass
@@ -79,9 +84,9 @@ def fit_machine(terms: list[int], patterns: list[tuple[list[int], int, int]], fa
     that class's share.
     """
     at = {term: i for i, term in enumerate(terms)}
-    x = np.zeros((len(patterns), len(terms)), bool)
-    for row, (found, _, _) in enumerate(patterns):
-        x[row, [at[t] for t in found]] = True
+    # One entry for each term of a pattern; all other products with a pattern's terms are 0.
+    column = np.array([at[t] for found, _, _ in patterns for t in found], np.int64)
+    row = np.repeat(np.arange(len(patterns)), [len(found) for found, _, _ in patterns])
     y = np.array([label for _, label, _ in patterns], np.float32)
     n = np.array([count for _, _, count in patterns], np.float32)
     rng = np.random.default_rng(0)
@@ -95,17 +100,13 @@ def fit_machine(terms: list[int], patterns: list[tuple[list[int], int, int]], fa
     first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]
     for step in range(1, steps + 1):
         bias, weight, vectors = state
-        gradients = [np.zeros(1, np.float32), decay * weight, decay * vectors]
-        for start in range(0, len(x), FITTED_ROWS):
-            part = slice(start, start + FITTED_ROWS)
-            rows = x[part].astype(np.float32)
-            sums = rows @ vectors
-            margin = bias + rows @ weight + 0.5 * ((sums ** 2).sum(1) - rows @ (vectors ** 2).sum(1))
-            error = share[part] * (1 / (1 + np.exp(-margin)) - y[part])
-            own = rows.T @ error
-            gradients[0] += error.sum()
-            gradients[1] += own
-            gradients[2] += rows.T @ (error[:, None] * sums) - own[:, None] * vectors
+        sums = np.stack([np.bincount(row, v[column], len(patterns)) for v in vectors.T], 1)
+        alone = weight - 0.5 * (vectors ** 2).sum(1)
+        margin = bias + np.bincount(row, alone[column], len(patterns)) + 0.5 * (sums ** 2).sum(1)
+        error = share * (1 / (1 + np.exp(-margin)) - y)
+        own = np.bincount(column, error[row], len(terms))
+        paired = np.stack([np.bincount(column, e[row], len(terms)) for e in (error[:, None] * sums).T], 1)
+        gradients = [error.sum(), decay * weight + own, decay * vectors + paired - own[:, None] * vectors]
         for i, g in enumerate(gradients):
             first[i] = 0.9 * first[i] + 0.1 * g
             second[i] = 0.999 * second[i] + 0.001 * g * g
@@ -128,10 +129,11 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(known), "_key")
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known_terms = lru_cache(KNOWN_WORDS)(word_terms)
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.iloc[at:at + BATCH_TEXTS]
-                found = [np.fromiter(sorted(term_ids(t)), np.int32) for t in part["text"]]
+                found = [np.fromiter(sorted(term_ids(t, known_terms)), np.int32) for t in part["text"]]
                 yield pd.DataFrame({"label": part["label"].to_numpy(), "terms": found})
 
     rows = staged(texts.select("label", "text").mapInPandas(terms, "label int, terms array<int>"), "toxicity-terms")
@@ -190,8 +192,9 @@ def score_toxicity(documents: DataFrame, machine: FactorizationMachine, text: st
     schema = StructType([documents.schema[c] for c in kept]).add(name, "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features_of = lru_cache(KNOWN_WORDS)(lambda word: [i for i in word_terms(word) if i in machine.terms])
         for batch in batches:
-            scores = [machine.score(term_ids(t.as_py())) for t in batch.column(text)]
+            scores = [machine.score(term_ids(t.as_py(), features_of)) for t in batch.column(text)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=schema.names)
 
     return documents.select(*kept).mapInArrow(score, schema)

@@ -1,6 +1,7 @@
 """The documents below are made up for these tests; "zork" and "blat" stand for insults."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -46,6 +47,15 @@ def test_a_pair_can_be_toxic_where_neither_word_is():
     assert max(machine.score(set()), machine.score({1}), machine.score({2, 77})) < 0.3
 
 
+def test_a_fit_takes_memory_for_the_terms_that_patterns_have():
+    patterns = [([i % 4000, (i * 7 + 1) % 4000], i % 2, 1) for i in range(20_000)]
+    tracemalloc.start()
+    toxicity.fit_machine(list(range(4000)), patterns, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6  # a place for every term in every pattern would take 80 MB at least
+
+
 def test_training_finds_a_toxic_pair_of_harmless_words(spark):
     rng = random.Random(5)
     plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(26) for j in range(26)]
