@@ -19,6 +19,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -26,6 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanwise.operators import newton
 from loanwise.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 LABEL = "default_flag"
@@ -207,8 +209,7 @@ def fit_default_model(train: DataFrame, max_iter: int = MAX_ITER,
         *[F.col(c) for c in NUMERIC_FEATURES + CATEGORICAL_FEATURES],
         F.col(LABEL).cast("double").alias("__label"),
         F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0)).alias("__weight"))
-    labelled = labelled.repartition(max(1, -(-n // ROWS_PER_FIT_TASK)))
-    stages = [
+    preparation = Pipeline(stages=[
         SQLTransformer(statement=_preprocess_statement(stats.means, stats.scales)),
         StringIndexer(inputCols=[_C + c for c in CATEGORICAL_FEATURES],
                       outputCols=[_I + c for c in CATEGORICAL_FEATURES],
@@ -219,13 +220,24 @@ def fit_default_model(train: DataFrame, max_iter: int = MAX_ITER,
                       outputCols=[_V + c for c in CATEGORICAL_FEATURES], dropLast=True),
         VectorAssembler(inputCols=[_Z + c for c in NUMERIC_FEATURES]
                         + [_V + c for c in CATEGORICAL_FEATURES], outputCol=FEATURES),
-        LogisticRegression(featuresCol=FEATURES, labelCol="__label", weightCol="__weight",
-                           predictionCol="__prediction", probabilityCol=PROBABILITY,
-                           rawPredictionCol=MARGIN, family="binomial", fitIntercept=True,
-                           standardization=False, elasticNetParam=0.0,
-                           regParam=1.0 / (w0 * n0 + w1 * n1), maxIter=max_iter, tol=tol),
-    ]
-    return Pipeline(stages=stages).fit(labelled)
+    ]).fit(labelled)
+    regression = LogisticRegression(
+        featuresCol=FEATURES, labelCol="__label", weightCol="__weight",
+        predictionCol="__prediction", probabilityCol=PROBABILITY,
+        rawPredictionCol=MARGIN, family="binomial", fitIntercept=True,
+        standardization=False, elasticNetParam=0.0,
+        regParam=1.0 / (w0 * n0 + w1 * n1), maxIter=max_iter, tol=tol)
+    first = [1 + len(NUMERIC_FEATURES)]  # the place of each categorical feature's first level
+    for labels in preparation.stages[1].labelsArray:
+        first.append(first[-1] + len(labels))
+    numbers, levels = [_Z + c for c in NUMERIC_FEATURES], [_I + c for c in CATEGORICAL_FEATURES]
+    places = [(F.col(c) + F.lit(at)).cast("long").alias(c) for c, at in zip(levels, first)]
+    rows = preparation.transform(labelled).select(*numbers, *places, "__label", "__weight").repartition(
+        max(1, -(-n // ROWS_PER_FIT_TASK))).persist(StorageLevel.MEMORY_AND_DISK)
+    coefficients = newton.minimise(rows, numbers, levels, "__label", "__weight", first[-1], max_iter)
+    rows.unpersist()
+    fitted = newton.as_model(train.sparkSession, regression, coefficients)
+    return PipelineModel(stages=[*preparation.stages, fitted])
 
 
 def logistic(margin: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanwise import jobs
 from loanwise.operators import model as mo
+from loanwise.operators import newton as newton_fit
 from loanwise.sources.bundle import BundleError, ModelBundle, load_bundle, save_bundle
 
 
@@ -56,6 +57,33 @@ def test_fit_matches_newton(valid, fitted):
     assert np.max(np.abs(got - exact) / np.maximum(1, np.abs(exact))) < 1e-4
 
 
+def test_a_fit_takes_few_passes(spark, valid):
+    valid.count()
+    spark.sparkContext.setJobGroup("one-fit", "")
+    mo.fit_default_model(valid)
+    jobs_of_fit = spark.sparkContext.statusTracker().getJobIdsForGroup("one-fit")
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < len(jobs_of_fit) < 50
+
+
+def test_second_derivatives_are_solved_beyond_the_core(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows, terms = 400, 60
+    numbers = np.hstack([np.ones((rows, 1)), rng.normal(size=(rows, 2))])
+    levels = np.column_stack([rng.integers(3, 7, rows), rng.integers(7, terms, rows)])
+    label, weight, at = rng.integers(0, 2, rows).astype(float), rng.random(rows), rng.normal(size=terms) / 4
+    found = newton_fit.derivatives(numbers, levels, label, weight, at).plus(
+        newton_fit.Derivatives(np.zeros(terms + 1), np.arange(1, terms) * (terms + 1), np.ones(terms - 1)))
+    x = np.zeros((rows, terms))
+    x[:, :3] = numbers
+    np.put_along_axis(x, levels, 1, 1)
+    p = 1 / (1 + np.exp(-x @ at))
+    second = (x.T * (weight * p * (1 - p))) @ x + np.diag([0.0] + [1.0] * (terms - 1))
+    assert np.allclose(found.first[1:], x.T @ (weight * (p - label)))
+    monkeypatch.setattr(newton_fit, "CORE_TERMS", 8)
+    assert np.allclose(newton_fit.solve(found.places, found.second, found.first[1:]), np.linalg.solve(second, found.first[1:]), atol=1e-8)
+
+
 def test_design_is_standardised_and_one_hot(spark, valid, fitted):
     scale = {r["feature"]: (r["mean"], r["scale"]) for r in mo.standard_scale(valid).collect()}
     x = np.array([r["x"] for r in fitted.transform(valid).select(
