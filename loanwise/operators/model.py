@@ -2,11 +2,10 @@
 regression on standardised numeric features and one-hot categoricals.
 
 The objective is 0.5 |beta|^2 + sum_i w_i log(1 + exp(-y_i (b + beta . x_i)))
-with balanced class weights w. Spark ML's LogisticRegression minimises
-(1 / sum w) sum_i w_i loss_i + regParam / 2 |beta|^2, so regParam = 1 / sum w
-gives the same minimiser; standardization is turned off because the numeric
-block is already standardised with population statistics, and indicators must
-be penalised as they are.
+with balanced class weights w, and the module ``newton`` finds its minimum. The
+fitted model is Spark ML's LogisticRegressionModel. Its standardization is
+turned off because the numeric block is already standardised with population
+statistics, and indicators must be penalised as they are.
 
 Everything that depends on the training rows (means, scales, levels, class
 weights) is recomputed for every fit, so each cross-validation fold refits

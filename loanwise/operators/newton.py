@@ -77,7 +77,7 @@ def derivatives(numbers: np.ndarray, levels: np.ndarray, label: np.ndarray, weig
 
 
 def solve(places: np.ndarray, second: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The vector that the symmetric matrix of these second derivatives turns into ``wanted``."""
+    """The vector that the symmetric matrix with these second derivatives turns into ``wanted``."""
     with SOLVER:
         return _solve(places, second, wanted)
 
@@ -151,6 +151,8 @@ def minimise(rows: DataFrame, numbers: list[str], levels: list[str], label: str,
 
     at = np.zeros(terms)
     now = total(at)
+    if not np.isfinite(now.first[0]):
+        raise ValueError("a numeric feature is missing or infinite in some training row")
     step = solve(now.places, now.second, -now.first[1:])
     for _ in range(max_passes):
         if np.max(np.abs(step) / np.maximum(1, np.abs(at))) < LAST_STEP:

@@ -54,7 +54,7 @@ def test_fit_matches_newton(valid, fitted):
     exact = newton(X, y, w)
     lr = fitted.stages[-1]
     got = np.concatenate([[lr.intercept], lr.coefficients.toArray()])
-    assert np.max(np.abs(got - exact) / np.maximum(1, np.abs(exact))) < 1e-4
+    assert np.max(np.abs(got - exact) / np.maximum(1, np.abs(exact))) < 1e-7
 
 
 def test_a_fit_takes_few_passes(spark, valid):
@@ -66,6 +66,12 @@ def test_a_fit_takes_few_passes(spark, valid):
     assert 0 < len(jobs_of_fit) < 50
 
 
+def test_missing_numbers_are_refused(valid):
+    holes = valid.withColumn("annual_income", F.when(F.col("loan_id") % 2 == 0, F.col("annual_income")))
+    with pytest.raises(ValueError, match="missing"):
+        mo.fit_default_model(holes)
+
+
 def test_second_derivatives_are_solved_beyond_the_core(monkeypatch):
     rng = np.random.default_rng(3)
     rows, terms = 400, 60
