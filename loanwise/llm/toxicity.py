@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -42,21 +42,41 @@ CLEAR = 5.0
 DOCUMENTS = 4
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
-#: Words whose terms a task remembers.
-KNOWN_WORDS = 1 << 16
+#: Pieces of text whose terms a task remembers.
+KNOWN_PIECES = 1 << 16
 #: Texts whose terms a task holds at a time.
 BATCH_TEXTS = 512
 WORD = re.compile(r"[^\W\d_]+")
+#: Turns the bytes of ASCII characters that no word has into spaces.
+APART = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def word_terms(word: str) -> list[int]:
-    """The hashed terms of a lower-case word."""
-    return [zlib.crc32(term.encode()) % TERM_SPACE for term in (word, *(word[:n] + "*" for n in STEMS if len(word) > n))]
+def word_terms(word: bytes) -> list[int]:
+    """The hashed terms of a lower-case word of ASCII letters."""
+    terms = [zlib.crc32(word) % TERM_SPACE]
+    for n in STEMS:
+        if len(word) > n:
+            terms.append(zlib.crc32(word[:n] + b"*") % TERM_SPACE)
+    return terms
 
 
-def term_ids(text: str | None, terms_of: Callable[[str], list[int]] = word_terms) -> set[int]:
+def text_pieces(text: str | None) -> set[bytes]:
+    """The distinct pieces of a text in lower case, each most often one word; no word lies across two of them."""
+    return set((text or "").lower().encode().translate(APART).split())
+
+
+def piece_terms(piece: bytes) -> list[int]:
+    """The hashed terms of all words in a piece of text."""
+    if piece.isascii():
+        return word_terms(piece)
+    words = WORD.findall(piece.decode())
+    return [zlib.crc32(term.encode()) % TERM_SPACE for word in words
+            for term in (word, *(word[:n] + "*" for n in STEMS if len(word) > n))]
+
+
+def term_ids(text: str | None, terms_of: Callable[[bytes], list[int]] = piece_terms) -> set[int]:
     """The hashed terms of a whole text; none for a null or empty one."""
-    return set(chain.from_iterable(map(terms_of, set(WORD.findall((text or "").lower())))))
+    return set(chain.from_iterable(map(terms_of, text_pieces(text))))
 
 
 @dataclass
@@ -129,7 +149,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(known), "_key")
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known_terms = lru_cache(KNOWN_WORDS)(word_terms)
+        known_terms = lru_cache(KNOWN_PIECES)(piece_terms)
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.iloc[at:at + BATCH_TEXTS]
@@ -181,6 +201,30 @@ def _errors_by_term(rows: DataFrame, machine: FactorizationMachine | None, share
     return counted.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("error").alias("error"))
 
 
+class FeatureFinder:
+    """Finds the terms of texts that a machine has as features.
+
+    Hardly any piece of text has one, so those without are remembered and left out together.
+    """
+
+    def __init__(self, features: Iterable[int]):
+        self.features = frozenset(features)
+        self.without: set[bytes] = set()
+
+    def find(self, text: str | None) -> set[int]:
+        found, without = set(), []
+        for piece in text_pieces(text) - self.without:
+            terms = piece_terms(piece)
+            if self.features.isdisjoint(terms):
+                without.append(piece)
+            else:
+                found.update(terms)
+        if len(self.without) > KNOWN_PIECES:
+            self.without.clear()
+        self.without.update(without)
+        return found & self.features
+
+
 def score_toxicity(documents: DataFrame, machine: FactorizationMachine, text: str = "text",
                    name: str = "toxicity") -> DataFrame:
     """Add the toxicity of each whole text, from 0 to 1, as column ``name``.
@@ -192,9 +236,9 @@ def score_toxicity(documents: DataFrame, machine: FactorizationMachine, text: st
     schema = StructType([documents.schema[c] for c in kept]).add(name, "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features_of = lru_cache(KNOWN_WORDS)(lambda word: [i for i in word_terms(word) if i in machine.terms])
+        finder = FeatureFinder(machine.terms)
         for batch in batches:
-            scores = [machine.score(term_ids(t.as_py(), features_of)) for t in batch.column(text)]
+            scores = [machine.score(finder.find(t.as_py())) for t in batch.column(text)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=schema.names)
 
     return documents.select(*kept).mapInArrow(score, schema)

@@ -56,6 +56,17 @@ def test_a_fit_takes_memory_for_the_terms_that_patterns_have():
     assert peak < 20e6  # a place for every term in every pattern would take 80 MB at least
 
 
+def test_features_are_found_in_any_script_and_words_without_one_are_remembered(monkeypatch):
+    looked_up = []
+    terms_of = toxicity.piece_terms
+    monkeypatch.setattr(toxicity, "piece_terms", lambda piece: looked_up.append(piece) or terms_of(piece))
+    features = toxicity.term_ids("zork größe слово")
+    finder = toxicity.FeatureFinder(features)
+    for text in ("Well,well: ZORK!zork", "Größe—слово 12 well", "well", "", None):
+        assert finder.find(text) == toxicity.term_ids(text, terms_of) & features
+    assert looked_up.count(b"well") == 1
+
+
 def test_training_finds_a_toxic_pair_of_harmless_words(spark):
     rng = random.Random(5)
     plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(26) for j in range(26)]
