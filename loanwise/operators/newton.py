@@ -12,7 +12,6 @@ number can grow with the rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +21,12 @@ from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame, SparkSession
 
 #: Terms with the most curvature, whose equations are solved directly; the others follow by conjugate gradients.
-CORE_TERMS = 1024
+#: NumPy spreads the work on larger blocks over all cores, and where these are busy its threads wait for each other for seconds.
+CORE_TERMS = 90
 #: A step this small, relative to the coefficients, is the last; the error left is about its square.
 LAST_STEP = 1e-8
 #: What may remain of the gradient where the quadratic has its minimum.
 RESIDUAL = 1e-10
-#: Models are fitted in parallel, but one solver alone keeps all of the driver's cores busy.
-SOLVER = Lock()
 
 
 class Derivatives(NamedTuple):
@@ -78,11 +76,6 @@ def derivatives(numbers: np.ndarray, levels: np.ndarray, label: np.ndarray, weig
 
 def solve(places: np.ndarray, second: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The vector that the symmetric matrix with these second derivatives turns into ``wanted``."""
-    with SOLVER:
-        return _solve(places, second, wanted)
-
-
-def _solve(places: np.ndarray, second: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     terms = len(wanted)
     row, column = places // terms, places % terms
     above = row != column

@@ -3,6 +3,8 @@ plan, weights and bundle round trips."""
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -90,6 +92,24 @@ def test_second_derivatives_are_solved_beyond_the_core(monkeypatch):
     assert np.allclose(newton_fit.solve(found.places, found.second, found.first[1:]), np.linalg.solve(second, found.first[1:]), atol=1e-8)
 
 
+def test_solving_keeps_to_one_core():
+    """Models are fitted side by side on busy cores, where threads of one solution would wait for each other."""
+    terms = 2000
+    at = np.arange(terms)
+    places = np.concatenate([at * (terms + 1), at[:-1] * (terms + 1) + 1])
+    second, wanted = np.concatenate([at + 3.0, np.ones(terms - 1)]), np.ones(terms)
+    time.sleep(0.5)  # threads of earlier calculations come to rest
+    whole, own = time.process_time(), time.thread_time()
+    for _ in range(20):
+        found = newton_fit.solve(places, second, wanted)
+    own = time.thread_time() - own
+    assert time.process_time() - whole < 2 * own
+    image = (at + 3.0) * found
+    image[:-1] += found[1:]
+    image[1:] += found[:-1]
+    assert np.allclose(image, wanted, atol=1e-8)
+
+
 def test_design_is_standardised_and_one_hot(spark, valid, fitted):
     scale = {r["feature"]: (r["mean"], r["scale"]) for r in mo.standard_scale(valid).collect()}
     x = np.array([r["x"] for r in fitted.transform(valid).select(
