@@ -49,8 +49,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Place the tokens of all documents in sequences of 2048."""
     _take_small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokens.token_pieces(docs, tokenizer, length=2048, remember=False)
-    return packing.pack_pieces(pieces.drop("tokens"), capacity=2048)
+    pieces = tokens.token_pieces(docs, tokenizer, length=2048, remember=False, with_tokens=False)
+    return packing.pack_pieces(pieces, capacity=2048)
 
 
 STAGES = [

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def broadcast_if_small(keys: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged table of a few narrow columns for broadcasting if it has at most so many rows."""
     return F.broadcast(keys) if keys.count() <= rows else keys
+
+
+def release_memory() -> None:
+    """Give freed memory of this process back to the system.
+
+    Python workers live on after a task, and the memory pools below Python and Arrow would keep it for them.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)

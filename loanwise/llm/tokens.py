@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanwise.llm.staging import release_memory
+
 #: Words that a Python worker remembers with their ids, in each of two generations.
 REMEMBERED_WORDS = 200_000
+#: The same for workers that forget them after each task.
+FEWER_WORDS = 50_000
 #: Token bytes after which a task hands on a batch.
 BATCH_BYTES = 8_000_000
 ID_BYTES = 4
@@ -29,7 +33,7 @@ class WordEncoder:
     does setting a full stop or comma apart from the letters before it.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,6 +41,7 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Words are in lower case, so one that looks special here need not be so in its text.
         self.tokenizer.encode_special_tokens = True
+        self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
@@ -60,7 +65,7 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Make sure that ``known`` has all these words; what was not used for a generation is forgotten."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         missing = {w for w in words if w not in self.known}
         again = {w for w in missing if w in self.older}
@@ -96,13 +101,13 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, remembered: int) -> WordEncoder:
     """The encoder of this Python worker, which later tasks use again."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, remembered)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id: int = 0,
-                 key: str = "doc_id", text: str = "text", remember: bool = True) -> DataFrame:
+                 key: str = "doc_id", text: str = "text", remember: bool = True, with_tokens: bool = True) -> DataFrame:
     """Tokenize every document, end it with ``end_id`` and cut it where it is longer than ``length``.
 
     Returns one row per piece: the key, ``piece`` from 0, ``start`` (ids of the
@@ -110,24 +115,31 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
     32-bit ids). A null or empty text gives one piece that holds ``end_id``.
     Repeated rows each give pieces. Other columns are ignored.
 
-    With ``remember``, Python workers keep the words they know for later tasks.
-    This saves a fifth of the time, but holds some 70 MB in each worker, which
-    other steps of the same application may need.
+    With ``remember``, Python workers keep the tokenizer and the words they know
+    for later tasks. This saves a fifth of the time, but holds some 110 MB in each
+    worker, which other steps of the same application may need.
+
+    Without ``with_tokens``, the column ``tokens`` is left out. Dropping it from the
+    result instead would still carry all ids from the Python workers to Spark.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
     keyed = documents.select(F.col(key), F.col(text).alias("text"))
-    schema = StructType(keyed.schema.fields[:1]).add("piece", "integer").add("start", "long").add(
-        "length", "long").add("tokens", "binary")
+    schema = StructType(keyed.schema.fields[:1]).add("piece", "integer").add("start", "long").add("length", "long")
+    if with_tokens:
+        schema = schema.add("tokens", "binary")
     end, step = end_id.to_bytes(ID_BYTES, "little"), length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value, REMEMBERED_WORDS if remember else FEWER_WORDS)
         try:
             yield from cut_batches(encoder, batches)
         finally:
             if not remember:
                 encoder.forget()
+                word_encoder.cache_clear()
+                del encoder
+                release_memory()
 
     def cut_batches(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +149,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
                 for i, ids in enumerate(encoder.encode(part.column(1).to_pylist()), at):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), step)):
-                        tokens = ids[start:start + step]
+                        size = min(step, len(ids) - start)
                         row.append(i)
-                        rows.append((piece, start // ID_BYTES, len(tokens) // ID_BYTES, tokens))
+                        place = piece, start // ID_BYTES, size // ID_BYTES
+                        rows.append((*place, ids[start:start + size]) if with_tokens else place)
                     held += len(ids)
                 if held > BATCH_BYTES:
                     yield piece_batch(batch, row, rows)
@@ -147,10 +160,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
             yield piece_batch(batch, row, rows)
 
     def piece_batch(batch: pa.RecordBatch, row: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        piece, start, size, tokens = zip(*rows) if rows else ((), (), (), ())
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()][:len(schema) - 1]
+        columns = zip(*rows) if rows else [()] * len(types)
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row, pa.int32())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-             pa.array(size, pa.int64()), pa.array(tokens, pa.binary())],
-            names=schema.names)
+            [batch.column(0).take(pa.array(row, pa.int32())), *map(pa.array, columns, types)], names=schema.names)
 
     return keyed.mapInArrow(cut, schema)

@@ -42,6 +42,24 @@ def test_forgotten_words_get_the_same_ids_again():
     assert not encoder.known and list(encoder.encode(TEXTS)) == first
 
 
+def test_workers_keep_no_tokenizer_when_they_are_not_to_remember(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    monkeypatch.setattr(type(df), "mapInArrow", lambda _, task, schema: task)
+    for remember, kept in ((True, 1), (False, 0)):
+        tokens.word_encoder.cache_clear()
+        task = tokens.token_pieces(df, TOKENIZER, length=100, remember=remember)
+        [found] = task(df.toArrow().to_batches())
+        assert found.column("length").to_pylist() == [3]
+        assert tokens.word_encoder.cache_info().currsize == kept
+
+
+def test_pieces_can_do_without_tokens(spark, pieces):
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    places = tokens.token_pieces(df, TOKENIZER, length=100, remember=False, with_tokens=False)
+    assert places.columns == ["doc_id", "piece", "start", "length"]
+    assert sorted(places.collect()) == sorted(pieces.drop("tokens").where("doc_id is not null").collect())
+
+
 def test_sequences_hold_every_piece_once(spark, pieces):
     placed = packing.pack_pieces(pieces, capacity=100, group_pieces=20)
     whole = {r["sequence_id"]: r for r in packing.sequences(placed).collect()}
